@@ -39,8 +39,12 @@ def cube_sums(
     keys = list(keys)
     sets = [[*keys, *s] for s in _nonempty_subsets(dims)]
     grouped = fact.groupingSets(sets, *keys, *dims).agg(F.sum(measure).alias(out))
-    totals = fact.groupBy(*keys).agg(F.sum(measure).alias(out))
-    grand = batches.select(*keys).distinct().join(totals, keys, "left")
+    if keys:
+        totals = fact.groupBy(*keys).agg(F.sum(measure).alias(out))
+        grand = batches.select(*keys).distinct().join(totals, keys, "left")
+    else:
+        # A global aggregate always returns its one row, even on empty input.
+        grand = fact.agg(F.sum(measure).alias(out))
     for d in dims:
         grand = grand.withColumn(d, F.lit(None).cast("string"))
     return grouped.select(*keys, *dims, out).unionByName(grand.select(*keys, *dims, out))

@@ -89,7 +89,7 @@ def build_fact_corrected(normalized: DataFrame, nodes: DataFrame, intervals: Dat
     """
     placed = placed_lines(normalized)
     located = placed.join(
-        nodes.select(BATCH, "state_key", "zip_code", "city", "street", "location_id"),
+        nodes.select(BATCH, "state_key", "zip_code", "city", "street", "location_id", "location_name"),
         [BATCH, "state_key", "zip_code", "city", "street"],
         "inner",
     )
@@ -108,6 +108,8 @@ def build_fact_corrected(normalized: DataFrame, nodes: DataFrame, intervals: Dat
         # the dimensions build from these same parts.
         F.concat(F.lit("MO"), "year", "halfyear", "quarter", "month").alias("month_id"),
         F.col("state_key").alias("state_id"),
+        F.col("product").alias("product_name"),
+        "location_name",
     )
 
 

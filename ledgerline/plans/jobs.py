@@ -477,3 +477,47 @@ def capitalize_names(spark: SparkSession, tables: str) -> DataFrame:
     ).distinct()
     trimmed = trim_spaces(F.col("product_name"))
     return names.select("product_name", trimmed.alias("trimmed"), capitalize_words(trimmed).alias("capitalized"))
+
+
+# Catalog maintenance ---------------------------------------------------------
+
+
+def _write_rejected(spark: SparkSession, rejected: DataFrame, job: str) -> None:
+    from ledgerline.sources.outputs import output_folder
+
+    rejected.write.mode("overwrite").parquet(output_folder(spark, job) + "/rejected")
+
+
+def _catalog(spark: SparkSession, tables: str, actions: tuple[str, ...], job: str) -> DataFrame:
+    from ledgerline.operators.catalog import apply_catalog_requests as apply
+
+    dim = single_run(spark, tables).product_dim
+    requests = read_table(spark, tables, "catalog_requests")
+    final, rejected = apply(dim, requests, actions)
+    _write_rejected(spark, rejected, job)
+    return final.select(*PRODUCT_COLUMNS)
+
+
+def apply_catalog_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The product dimension after every by-name price change and new-product request."""
+    return _catalog(spark, tables, ("change_price", "add_product"), "apply_catalog_requests")
+
+
+def change_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """The product dimension after the by-name price change requests only."""
+    return _catalog(spark, tables, ("change_price",), "change_prices")
+
+
+def add_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The product dimension after the new-product requests only."""
+    return _catalog(spark, tables, ("add_product",), "add_products")
+
+
+def edit_version_prices(spark: SparkSession, tables: str) -> DataFrame:
+    """The product dimension after the direct price edits by version key."""
+    from ledgerline.operators.catalog import edit_version_prices as edit
+
+    dim = single_run(spark, tables).product_dim
+    final, rejected = edit(dim, read_table(spark, tables, "version_edits"))
+    _write_rejected(spark, rejected, "edit_version_prices")
+    return final.select(*PRODUCT_COLUMNS)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,10 +50,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write df to the checkpoint folder and read it back, cutting its lineage.
+    """Write df as a Parquet table in the checkpoint folder and read it back, cutting its lineage.
 
     Used where a result feeds several later stages, or where positions assigned
     inside tasks must not change if a lost executor forces a recomputation.
+    One pass writes the table; the read-back scan is columnar, so later stages
+    prune columns and push filters into it.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = os.path.join(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
