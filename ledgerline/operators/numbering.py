@@ -105,3 +105,29 @@ def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Dat
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
     cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in on]
     return left.join(renamed, cond, "inner").drop(*[f"_r_{c}" for c in on])
+
+
+def prior_max(
+    df: DataFrame,
+    value: Column,
+    order_by: Sequence[str],
+    name: str = "prior_max",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add `name`: the largest `value` over all rows strictly before this one in `order_by` order.
+
+    NULL for the first row and while every earlier value is NULL. Range
+    slices keep the work spread over tasks; only the per-slice maxima meet.
+    """
+    base = df.withColumn("_value", value)
+    tagged = _slices(base, list(order_by), partitions)
+    w_slice = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_local", F.max("_value").over(w_slice))
+    stats = tagged.groupBy(_PART).agg(F.max("_value").alias("_slice_max"))
+    stats = stats.withColumn(
+        "_before", F.max("_slice_max").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))
+    ).drop("_slice_max")
+    joined = local.join(stats, _PART, "inner")
+    return joined.withColumn(name, F.greatest(F.col("_before"), F.col("_local"))).drop(
+        _PART, _POS, "_value", "_local", "_before"
+    )

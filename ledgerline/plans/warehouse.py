@@ -29,6 +29,7 @@ from ledgerline.operators.numbering import number_rows
 from ledgerline.plans.batch import BatchRun
 from ledgerline.schemas import BATCH
 from ledgerline.sources import landing as landing_src
+from ledgerline.sources.outputs import path_exists
 
 SALES_COLUMNS = ["order_id", "product_name", "location_name", "time_id", "quantity_ordered", "total_sales"]
 SALES_SCHEMA = (
@@ -48,10 +49,7 @@ class Warehouse:
         return os.path.join(self.folder, name)
 
     def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        return path_exists(self.spark, self._path(name))
 
     def _read(self, name: str, schema: str) -> DataFrame:
         if self._exists(name):
