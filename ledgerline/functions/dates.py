@@ -21,24 +21,28 @@ def parse_order_date(c: Column) -> Column:
     Accepts two- or four-digit years (00-69 -> 20xx, 70-99 -> 19xx), optional
     seconds, one-digit fields and a 12-hour clock with AM/PM. The calendar date
     must exist and minutes and seconds must be 0-59.
+
+    One regex checks the whole form; one split yields the fields, so each row
+    runs two regex passes rather than one per field.
     """
+    parts = F.split(c, "[/: ]")
+    last = F.element_at(parts, -1)
+    has_meridiem = last.rlike("^[AaPp][Mm]$")
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, ORDER_DATE, i)
+    def field(i: int) -> Column:
+        return F.element_at(parts, i).try_cast("int")
 
-    month = part(1).try_cast("int")
-    day = part(2).try_cast("int")
-    year_text = part(3)
+    month, day, hour, minute = field(1), field(2), field(4), field(5)
+    year_text = F.element_at(parts, 3)
     year_raw = year_text.try_cast("int")
     year = (
         F.when(F.length(year_text) == 4, year_raw)
         .when(year_raw < CENTURY_PIVOT, year_raw + 2000)
         .otherwise(year_raw + 1900)
     )
-    hour = part(4).try_cast("int")
-    minute = part(5).try_cast("int")
-    second = F.coalesce(F.nullif(part(7), F.lit("")).try_cast("int"), F.lit(0))
-    meridiem = F.upper(part(9))
+    numeric_fields = F.size(parts) - F.when(has_meridiem, F.lit(1)).otherwise(F.lit(0))
+    second = F.when(numeric_fields == 6, field(6)).otherwise(F.lit(0))
+    meridiem = F.when(has_meridiem, F.upper(last)).otherwise(F.lit(""))
     hour24 = (
         F.when(meridiem == "", hour)
         .when(meridiem == "AM", F.when(hour == 12, F.lit(0)).otherwise(hour))
@@ -46,5 +50,4 @@ def parse_order_date(c: Column) -> Column:
     )
     hour_ok = F.when(meridiem == "", hour <= 23).otherwise((hour >= 1) & (hour <= 12))
     valid = c.rlike(ORDER_DATE) & hour_ok & (minute <= 59) & (second <= 59)
-    ts = F.try_make_timestamp_ntz(year, month, day, hour24, minute, second)
-    return F.when(valid, ts)
+    return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second))

@@ -179,11 +179,14 @@ def apply_catalog_requests(
     named = named.join(first_add, "name_key", "left")
 
     is_change = F.col("action") == "change_price"
-    known = (F.col("m") > 0) | (F.col("first_add_no") < F.col("r_no"))
+    known = (F.col("m") > 0) | F.coalesce(F.col("first_add_no") < F.col("r_no"), F.lit(False))
     reason = (
         F.when(F.col("name_key").isNull(), F.lit("no product name"))
         .when(is_change & ~known, F.lit("unknown product"))
-        .when(~is_change & ((F.col("m") > 0) | (F.col("first_add_no") != F.col("r_no"))), F.lit("product exists"))
+        .when(
+            ~is_change & ((F.col("m") > 0) | F.coalesce(F.col("first_add_no") != F.col("r_no"), F.lit(True))),
+            F.lit("product exists"),
+        )
     )
     classified = materialize(named.withColumn("reason", reason))
     rejected = classified.where(F.col("reason").isNotNull()).select("seq", "reason")

@@ -188,7 +188,7 @@ def cleaned_lines(candidates: DataFrame) -> DataFrame:
 QUARANTINE_COLUMNS = [BATCH, ROW, "line_id", "reason", *TEXT_FIELDS]
 
 
-def quarantine_lines(routed: DataFrame, cleansed: Cleansed) -> DataFrame:
+def quarantine_lines(routed: DataFrame, cleansed: Cleansed, candidates: DataFrame | None = None) -> DataFrame:
     """Every rejected line with its reason: incomplete, header, duplicate or uncastable.
 
     Repair lines carry their standardized price. Shadowed lines and third or
@@ -198,7 +198,7 @@ def quarantine_lines(routed: DataFrame, cleansed: Cleansed) -> DataFrame:
         "reason", F.when(F.col("incomplete"), F.lit("incomplete")).otherwise(F.lit("header"))
     )
     dup = cleansed.second_copies.withColumn("reason", F.lit("duplicate"))
-    uncastable = cleansed.candidates.where(~F.col("castable")).withColumn("reason", F.lit("uncastable"))
+    uncastable = (candidates if candidates is not None else cleansed.candidates).where(~F.col("castable")).withColumn("reason", F.lit("uncastable"))
     # A re-keyed line's own id text is the one it landed with.
     uncastable = uncastable.withColumn(
         "order_id", F.when(F.col("rekeyed"), F.col("old_order_id")).otherwise(F.col("order_id"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import BATCH
@@ -24,27 +24,30 @@ def cube_sums(
     fact: DataFrame,
     batches: DataFrame,
     dims: Sequence[str] = CUBE_DIMENSIONS,
-    measure: str = "total_sales",
+    measure: str | Column = "total_sales",
     out: str = "total_sales_sum",
     keys: Sequence[str] = (BATCH,),
 ) -> DataFrame:
     """Sum of `measure` per cell of every grouping of `dims`, per batch.
 
     A column left out of a grouping is NULL. Every batch listed in `batches`
-    gets its grand-total row, with a NULL sum when it has no rows. The seven
-    groupings with at least one column come from one `groupingSets`
-    aggregation, which combines partial sums before the shuffle.
+    gets its grand-total row, with a NULL sum when it has no rows. Rows are
+    first summed to the finest cells, so the seven groupings with at least one
+    column expand the cells, not the rows; sums of sums are the same sums and
+    stay NULL when every value is NULL.
     """
     dims = list(dims)
     keys = list(keys)
+    value = F.col(measure) if isinstance(measure, str) else measure
+    cells = fact.groupBy(*keys, *dims).agg(F.sum(value).alias("_cell"))
     sets = [[*keys, *s] for s in _nonempty_subsets(dims)]
-    grouped = fact.groupingSets(sets, *keys, *dims).agg(F.sum(measure).alias(out))
+    grouped = cells.groupingSets(sets, *keys, *dims).agg(F.sum("_cell").alias(out))
     if keys:
-        totals = fact.groupBy(*keys).agg(F.sum(measure).alias(out))
+        totals = cells.groupBy(*keys).agg(F.sum("_cell").alias(out))
         grand = batches.select(*keys).distinct().join(totals, keys, "left")
     else:
         # A global aggregate always returns its one row, even on empty input.
-        grand = fact.agg(F.sum(measure).alias(out))
+        grand = cells.agg(F.sum("_cell").alias(out))
     for d in dims:
         grand = grand.withColumn(d, F.lit(None).cast("string"))
     return grouped.select(*keys, *dims, out).unionByName(grand.select(*keys, *dims, out))

@@ -64,11 +64,16 @@ def lookup_location(normalized: DataFrame, location_dim: DataFrame) -> DataFrame
 
 
 def build_fact_reference(normalized: DataFrame, intervals: DataFrame, location_dim: DataFrame) -> DataFrame:
-    """The historical fact: (line, product id) as-of priced, repeated once per version, times each address match."""
+    """The historical fact, one row per (line, product id, address match), weighted.
+
+    The historical load repeats each such row once per version of the product
+    id; `copies` carries that count so that sums can weight by it instead of
+    materializing the repeats. `repeat_copies` expands the rows when they are
+    returned as they were stored.
+    """
     priced = price_as_of(normalized, intervals, on_lower_name=True)
-    repeated = priced.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("versions")))).drop("_copy")
     places = lookup_location(normalized, location_dim).drop("line_id")
-    fact = repeated.join(places, [BATCH, ROW], "inner")
+    fact = priced.join(places, [BATCH, ROW], "inner")
     return fact.select(
         BATCH,
         ROW,
@@ -79,9 +84,15 @@ def build_fact_reference(normalized: DataFrame, intervals: DataFrame, location_d
         day_id().alias("time_id"),
         "quantity_ordered",
         (F.col("quantity_ordered") * F.col("unit_price")).alias("total_sales"),
+        F.col("versions").alias("copies"),
     )
 
 
+def repeat_copies(weighted: DataFrame) -> DataFrame:
+    """The weighted historical fact with each row repeated `copies` times."""
+    return weighted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy", "copies")
+
+
 def build_fact_corrected(normalized: DataFrame, nodes: DataFrame, intervals: DataFrame) -> DataFrame:
     """One row per placed line: exact product, its own street node, price in force at its time.
 

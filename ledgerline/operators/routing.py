@@ -26,7 +26,13 @@ def is_incomplete(prefix: str = "") -> Column:
 
 def is_header() -> Column:
     """Some field, lower-cased and untrimmed, equals its own header label."""
-    return _any([F.coalesce(F.lower(F.col(c)) == F.lit(label), F.lit(False)) for c, label in HEADER_LABELS.items()])
+    # The length test is cheap and rules out almost every line before lower() runs.
+    return _any(
+        [
+            F.coalesce((F.length(F.col(c)) == len(label)) & (F.lower(F.col(c)) == F.lit(label)), F.lit(False))
+            for c, label in HEADER_LABELS.items()
+        ]
+    )
 
 
 def is_well_formed() -> Column:

@@ -44,7 +44,9 @@ class BatchRun:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return self.cleansed.candidates
+        """Every line that would enter cleaned, typed; stored once, since filtering on the
+        typed columns would otherwise repeat the typing expressions."""
+        return materialize(self.cleansed.candidates)
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -57,7 +59,7 @@ class BatchRun:
     @cached_property
     def quarantine(self) -> DataFrame:
         """Rejected lines with reason, 'address' included (lines that cannot be placed)."""
-        base = cleansing.quarantine_lines(self.routed, self.cleansed)
+        base = cleansing.quarantine_lines(self.routed, self.cleansed, self.candidates)
         unplaced = fact.unplaced_lines(self.normalized).select(BATCH, ROW)
         texts = self.candidates.join(unplaced, [BATCH, ROW], "left_semi").withColumn("reason", F.lit("address"))
         texts = texts.withColumn("order_id", F.when(F.col("rekeyed"), F.col("old_order_id")).otherwise(F.col("order_id")))
@@ -105,12 +107,18 @@ class BatchRun:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """Corrected fact: one row per placed line."""
-        return fact.build_fact_corrected(self.normalized, self.street_nodes, self.intervals)
+        """Corrected fact: one row per placed line; stored once, as cubes, reports and loads reuse it."""
+        return materialize(fact.build_fact_corrected(self.normalized, self.street_nodes, self.intervals))
 
     @cached_property
     def fact_reference(self) -> DataFrame:
-        return fact.build_fact_reference(self.normalized, self.intervals, self.location_dim)
+        """Historical fact, weighted by `copies` (the repeats the historical load stored)."""
+        return materialize(fact.build_fact_reference(self.normalized, self.intervals, self.location_dim))
+
+    @cached_property
+    def fact_reference_rows(self) -> DataFrame:
+        """Historical fact with its repeated rows."""
+        return fact.repeat_copies(self.fact_reference)
 
     @cached_property
     def distinct_sales(self) -> DataFrame:
@@ -124,7 +132,7 @@ class BatchRun:
     @cached_property
     def cube_reference(self) -> DataFrame:
         """Cube of the historical fact per batch, repeated rows included."""
-        return cube.cube_sums(self.fact_reference, self.batches)
+        return cube.cube_sums(self.fact_reference, self.batches, measure=F.col("total_sales") * F.col("copies"))
 
 
 def landing_texts(df: DataFrame) -> list[str]:

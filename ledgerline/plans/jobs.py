@@ -167,7 +167,7 @@ def cleanse_lines(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every rejected line with its reason."""
     run = single_run(spark, tables)
-    q = cleansing.quarantine_lines(run.routed, run.cleansed)
+    q = cleansing.quarantine_lines(run.routed, run.cleansed, run.candidates)
     return q.select("line_id", "reason", *TEXT_FIELDS)
 
 
@@ -287,7 +287,7 @@ CUBE_COLUMNS = ["product_id", "time_id", "location_id", "total_sales_sum"]
 
 def build_fact(spark: SparkSession, tables: str) -> DataFrame:
     """The historical fact, one row per version of the line's product per address match."""
-    return single_run(spark, tables).fact_reference.select(*FACT_COLUMNS)
+    return single_run(spark, tables).fact_reference_rows.select(*FACT_COLUMNS)
 
 
 def build_fact_corrected(spark: SparkSession, tables: str) -> DataFrame:

@@ -155,7 +155,7 @@ def load_batches_reference(spark: SparkSession, tables: str) -> DataFrame:
     """The historical fact of every call that the all-or-nothing rules accept; rejected calls load nothing."""
     run = upload_run(spark, tables)
     passing = strict_checks(run).where(~F.col("fails")).select(BATCH)
-    return run.fact_reference.join(passing, BATCH, "left_semi").select(BATCH, *FACT_COLUMNS)
+    return run.fact_reference_rows.join(passing, BATCH, "left_semi").select(BATCH, *FACT_COLUMNS)
 
 
 def late_lines_per_load(spark: SparkSession, tables: str) -> DataFrame:
