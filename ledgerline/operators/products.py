@@ -46,9 +46,8 @@ def price_history(dim: DataFrame) -> DataFrame:
     by (last_update_date, product_key); NULL for the last. A sale at time x
     takes the version with valid_from <= x < valid_to.
     """
-    keyed = dim.withColumn("_key_no", key_number(F.col("product_key"), VERSION_KEY_PREFIX))
-    w = Window.partitionBy(BATCH, "product_id").orderBy("last_update_date", "_key_no", "product_key")
-    return keyed.select(
+    w = Window.partitionBy(BATCH, "product_id").orderBy("last_update_date", "product_key")
+    return dim.select(
         *[c for c in dim.columns],
         F.col("last_update_date").alias("valid_from"),
         F.lead("last_update_date").over(w).alias("valid_to"),

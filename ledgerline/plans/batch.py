@@ -132,7 +132,7 @@ class BatchRun:
     @cached_property
     def cube_reference(self) -> DataFrame:
         """Cube of the historical fact per batch, repeated rows included."""
-        return cube.cube_sums(self.fact_reference, self.batches, measure=F.col("total_sales") * F.col("copies"))
+        return cube.cube_sums(self.fact_reference, self.batches, measure=(F.col("total_sales") * F.col("copies")).cast("decimal(21,2)"))
 
 
 def landing_texts(df: DataFrame) -> list[str]:
