@@ -26,6 +26,7 @@ from ledgerline.functions.numbers import cast_int, cast_price, standardize_price
 from ledgerline.functions.text import trim_spaces
 from ledgerline.operators.numbering import number_rows
 from ledgerline.schemas import BATCH, ROW, TEXT_FIELDS
+from ledgerline.session import materialize
 
 GROUP_KEY = [BATCH, *TEXT_FIELDS]
 
@@ -142,7 +143,8 @@ def cleanse(routed: DataFrame) -> Cleansed:
     """Run the repair steps on routed lines and type everything that enters cleaned."""
     repair = repair_rows(routed)
     groups = duplicate_groups(repair)
-    sized = with_group_size(repair, groups)
+    # Kept copies, second copies and the working set all read the sized rows.
+    sized = materialize(with_group_size(repair, groups))
     kept = keep_one_duplicate(sized)
     second = quarantine_duplicates(sized)
     working = drop_duplicate_groups(sized)
