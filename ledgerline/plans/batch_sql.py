@@ -152,3 +152,85 @@ SELECT 'PK_' || lpad(CAST(vno AS VARCHAR), CAST(greatest(4, length(CAST(vno AS V
   CASE WHEN k = 1 THEN 'I' ELSE 'U' END AS action_flag
 FROM v
 """
+
+_NORMALIZED = r"""
+, norm AS (
+  SELECT c.*,
+    lpad(CAST(year(order_date) AS VARCHAR), 4, '0') AS year,
+    CASE WHEN month(order_date) <= 6 THEN '01' ELSE '02' END AS halfyear,
+    lpad(CAST(quarter(order_date) AS VARCHAR), 2, '0') AS quarter,
+    lpad(CAST(month(order_date) AS VARCHAR), 2, '0') AS month,
+    lpad(CAST(day(order_date) AS VARCHAR), 2, '0') AS day,
+    split_part(purchase_address, ',', 1) AS street,
+    ltrim(split_part(purchase_address, ',', 2), ' ') AS city,
+    split_part(split_part(purchase_address, ',', 3), ' ', 2) AS state,
+    split_part(split_part(purchase_address, ',', 3), ' ', 3) AS zip_code
+  FROM cleaned c),
+placed AS (SELECT norm.*, upper(state) AS state_key FROM norm WHERE state <> '' AND zip_code <> ''),
+cities AS (
+  SELECT state_key, city, row_number() OVER (PARTITION BY state_key ORDER BY city COLLATE "C") AS city_rank
+  FROM (SELECT DISTINCT state_key, city FROM placed)),
+streets AS (
+  SELECT state_key, city, street,
+    row_number() OVER (PARTITION BY state_key, city ORDER BY street COLLATE "C") AS street_rank
+  FROM (SELECT DISTINCT state_key, city, street FROM placed)),
+nodes AS (
+  SELECT DISTINCT a.state_key, a.zip_code, a.city, a.street,
+    a.state_key || a.zip_code AS zip_id,
+    a.state_key || a.zip_code || 'C' || CAST(c.city_rank AS VARCHAR) AS city_id,
+    a.state_key || a.zip_code || 'C' || CAST(c.city_rank AS VARCHAR) || 'S' || CAST(s.street_rank AS VARCHAR) AS location_id,
+    a.street || ', ' || a.city || ', ' || a.state_key || ' ' || a.zip_code AS location_name
+  FROM placed a JOIN cities c USING (state_key, city) JOIN streets s USING (state_key, city, street)),
+pts AS (SELECT product, price_each, min(order_date) AS first_seen FROM cleaned GROUP BY product, price_each),
+versions AS (
+  SELECT pts.*, dense_rank() OVER (ORDER BY product COLLATE "C") AS pno,
+    row_number() OVER (ORDER BY product COLLATE "C", first_seen, price_each) AS vno
+  FROM pts),
+priced AS (
+  SELECT p.line_id, p.order_id, p.quantity_ordered, p.product, p.order_date,
+    (SELECT v.price_each FROM versions v WHERE v.product = p.product AND v.first_seen <= p.order_date
+     ORDER BY v.first_seen DESC, v.vno DESC LIMIT 1) AS unit_price,
+    'PID_' || lpad(CAST((SELECT min(pno) FROM versions v WHERE v.product = p.product) AS VARCHAR), 4, '0') AS product_id,
+    n.location_id,
+    'D' || p.year || p.halfyear || p.quarter || p.month || p.day AS time_id
+  FROM placed p JOIN nodes n USING (state_key, zip_code, city, street)),
+fact AS (
+  SELECT order_id, product_id, location_id, time_id, quantity_ordered,
+    CAST(quantity_ordered * unit_price AS DECIMAL(21, 2)) AS total_sales
+  FROM priced)
+"""
+
+ADDRESS_PARTS_SQL = _CHAIN + _NORMALIZED + "SELECT line_id, street, city, state, zip_code FROM norm"
+
+CALENDAR_PARTS_SQL = _CHAIN + _NORMALIZED + "SELECT line_id, year, halfyear, quarter, month, day FROM norm"
+
+CALENDAR_TREE_SQL = _CHAIN + _NORMALIZED + r"""
+, d AS (SELECT DISTINCT year AS y, halfyear AS h, quarter AS q, month AS m, day AS dd FROM norm)
+SELECT DISTINCT * FROM (
+  SELECT 'Y' || y AS node_id, y AS node_label, 4 AS level, NULL AS parent_id FROM d
+  UNION ALL SELECT 'HY' || y || h, y || ', half ' || h, 3, 'Y' || y FROM d
+  UNION ALL SELECT 'Q' || y || h || q, y || ', half ' || h || ', quarter ' || q, 2, 'HY' || y || h FROM d
+  UNION ALL SELECT 'MO' || y || h || q || m, y || ', half ' || h || ', quarter ' || q || ', month ' || m, 1, 'Q' || y || h || q FROM d
+  UNION ALL SELECT 'D' || y || h || q || m || dd,
+    y || ', half ' || h || ', quarter ' || q || ', month ' || m || ', day ' || dd, 0, 'MO' || y || h || q || m FROM d)
+"""
+
+PLACE_TREE_SQL = _CHAIN + _NORMALIZED + r"""
+SELECT DISTINCT * FROM (
+  SELECT state_key AS node_id, state_key AS node_label, 3 AS level, NULL AS parent_id FROM nodes
+  UNION ALL SELECT zip_id, state_key || ' ' || zip_code, 2, state_key FROM nodes
+  UNION ALL SELECT city_id, city || ', ' || state_key || ' ' || zip_code, 1, zip_id FROM nodes
+  UNION ALL SELECT location_id, location_name, 0, city_id FROM nodes)
+"""
+
+CORRECTED_FACT_SQL = _CHAIN + _NORMALIZED + (
+    "SELECT order_id, product_id, location_id, time_id, quantity_ordered, total_sales FROM fact"
+)
+
+CORRECTED_CUBE_SQL = _CHAIN + _NORMALIZED + r"""
+SELECT product_id, time_id, location_id, CAST(sum(total_sales) AS DECIMAL(31, 2)) AS total_sales_sum
+FROM fact GROUP BY CUBE (product_id, time_id, location_id)
+HAVING NOT (GROUPING(product_id) = 1 AND GROUPING(time_id) = 1 AND GROUPING(location_id) = 1)
+UNION ALL
+SELECT NULL, NULL, NULL, CAST(sum(total_sales) AS DECIMAL(31, 2)) FROM fact
+"""

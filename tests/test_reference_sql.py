@@ -17,6 +17,12 @@ PAIRS = [
     ("keep_one_duplicate", batch_sql.FIRST_DUPLICATE_COPIES_SQL),
     ("price_points", batch_sql.FIRST_PRICE_SIGHTINGS_SQL),
     ("build_product_dimension", batch_sql.PRODUCT_VERSIONS_SQL),
+    ("split_address", batch_sql.ADDRESS_PARTS_SQL),
+    ("add_calendar_parts", batch_sql.CALENDAR_PARTS_SQL),
+    ("build_time_dimension", batch_sql.CALENDAR_TREE_SQL),
+    ("build_location_dimension", batch_sql.PLACE_TREE_SQL),
+    ("build_fact_corrected", batch_sql.CORRECTED_FACT_SQL),
+    ("sales_cube_corrected", batch_sql.CORRECTED_CUBE_SQL),
 ]
 
 
