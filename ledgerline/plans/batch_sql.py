@@ -234,3 +234,40 @@ HAVING NOT (GROUPING(product_id) = 1 AND GROUPING(time_id) = 1 AND GROUPING(loca
 UNION ALL
 SELECT NULL, NULL, NULL, CAST(sum(total_sales) AS DECIMAL(31, 2)) FROM fact
 """
+
+_HISTORICAL = r"""
+, dimv AS (
+  SELECT product, price_each, first_seen, 'PID_' || lpad(CAST(pno AS VARCHAR), 4, '0') AS product_id, vno FROM versions),
+lp AS (SELECT DISTINCT c.line_id, v.product_id FROM cleaned c JOIN dimv v ON lower(v.product) = lower(c.product)),
+kv AS (SELECT product_id, count(*) AS k FROM dimv GROUP BY product_id),
+priced_as_of AS (
+  SELECT lp.line_id, lp.product_id,
+    (SELECT v.price_each FROM dimv v WHERE v.product_id = lp.product_id AND v.first_seen <= c.order_date
+     ORDER BY v.first_seen DESC, v.vno DESC LIMIT 1) AS unit_price
+  FROM lp JOIN cleaned c USING (line_id)),
+streets_lv AS (SELECT location_id, location_name FROM nodes),
+ll AS (
+  SELECT n.line_id, s.location_id FROM norm n JOIN streets_lv s
+    ON lower(s.location_name) = lower(n.street || ', ' || n.city || ', ' || n.state || ' ' || n.zip_code)
+  WHERE n.state <> '' AND n.zip_code <> ''),
+hist AS (
+  SELECT n.order_id, a.product_id, ll.location_id,
+    'D' || n.year || n.halfyear || n.quarter || n.month || n.day AS time_id, n.quantity_ordered,
+    CAST(n.quantity_ordered * a.unit_price AS DECIMAL(21, 2)) AS total_sales, kv.k
+  FROM priced_as_of a JOIN norm n USING (line_id) JOIN ll USING (line_id) JOIN kv USING (product_id))
+"""
+
+HISTORICAL_CUBE_SQL = _CHAIN + _NORMALIZED + _HISTORICAL + r"""
+SELECT product_id, time_id, location_id, CAST(sum(total_sales * k) AS DECIMAL(31, 2)) AS total_sales_sum
+FROM hist GROUP BY CUBE (product_id, time_id, location_id)
+HAVING NOT (GROUPING(product_id) = 1 AND GROUPING(time_id) = 1 AND GROUPING(location_id) = 1)
+UNION ALL
+SELECT NULL, NULL, NULL, CAST(sum(total_sales * k) AS DECIMAL(31, 2)) FROM hist
+"""
+
+DISTINCT_HISTORICAL_SALES_SQL = _CHAIN + _NORMALIZED + _HISTORICAL + r"""
+SELECT order_id, product_id, location_id, time_id,
+  arg_min(quantity_ordered, (quantity_ordered, total_sales IS NULL, total_sales)) AS quantity_ordered,
+  arg_min(total_sales, (quantity_ordered, total_sales IS NULL, total_sales)) AS total_sales
+FROM hist GROUP BY order_id, product_id, location_id, time_id
+"""

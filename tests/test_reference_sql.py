@@ -23,6 +23,8 @@ PAIRS = [
     ("build_location_dimension", batch_sql.PLACE_TREE_SQL),
     ("build_fact_corrected", batch_sql.CORRECTED_FACT_SQL),
     ("sales_cube_corrected", batch_sql.CORRECTED_CUBE_SQL),
+    ("sales_cube", batch_sql.HISTORICAL_CUBE_SQL),
+    ("distinct_sales", batch_sql.DISTINCT_HISTORICAL_SALES_SQL),
 ]
 
 
