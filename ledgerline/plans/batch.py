@@ -73,7 +73,8 @@ class BatchRun:
 
     @cached_property
     def product_dim(self) -> DataFrame:
-        return products.build_product_dimension(self.points)
+        """Stored once: the intervals, both facts and the catalog jobs read it."""
+        return materialize(products.build_product_dimension(self.points))
 
     @cached_property
     def intervals(self) -> DataFrame:
@@ -89,7 +90,8 @@ class BatchRun:
 
     @cached_property
     def street_nodes(self) -> DataFrame:
-        return hierarchies.street_nodes(self.placed)
+        """Stored once: the place tree and the corrected fact both read it."""
+        return materialize(hierarchies.street_nodes(self.placed))
 
     @cached_property
     def location_dim(self) -> DataFrame:

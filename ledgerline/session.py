@@ -20,9 +20,16 @@ LOCAL_SETTINGS = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "ledgerline") -> SparkSession:
-    """A local session configured as the jobs expect (for tests and single machines)."""
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "ledgerline", memory: str = "8g"
+) -> SparkSession:
+    """A local session configured as the jobs expect (for tests and single machines).
+
+    In local mode the driver's heap holds every executor thread's memory, so
+    it is sized explicitly rather than left at the 1 GB default.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+    builder = builder.config("spark.driver.memory", memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in LOCAL_SETTINGS.items():
         builder = builder.config(key, value)
