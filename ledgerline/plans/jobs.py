@@ -313,13 +313,16 @@ def sales_cube_corrected(spark: SparkSession, tables: str) -> DataFrame:
 def load_check(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the cube was filled, and whether it holds any revenue."""
     run = single_run(spark, tables)
-    rows = run.cube_reference.agg(F.count(F.lit(1)).alias("cube_rows"))
-    total = run.cube.where(
+    rows = run.cube_reference.select(F.lit(1).alias("_row"), F.lit(None).cast("boolean").alias("_revenue"))
+    grand = run.cube.where(
         F.col("product_id").isNull() & F.col("time_id").isNull() & F.col("location_id").isNull()
-    ).agg(F.max(F.col("total_sales_sum").isNotNull()).alias("has_revenue"))
-    return rows.crossJoin(total).select(
-        "cube_rows", (F.col("cube_rows") > 0).alias("loaded"), F.coalesce("has_revenue", F.lit(False)).alias("has_revenue")
+    ).select(F.lit(0).alias("_row"), F.col("total_sales_sum").isNotNull().alias("_revenue"))
+    # One global aggregate over both inputs: always exactly one row.
+    checked = rows.unionByName(grand).agg(
+        F.coalesce(F.sum("_row"), F.lit(0)).cast("long").alias("cube_rows"),
+        F.coalesce(F.max("_revenue"), F.lit(False)).alias("has_revenue"),
     )
+    return checked.select("cube_rows", (F.col("cube_rows") > 0).alias("loaded"), "has_revenue")
 
 
 def ordered_cube(spark: SparkSession, tables: str) -> DataFrame:

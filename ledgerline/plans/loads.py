@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleansing
 from ledgerline.operators.cube import cube_sums
-from ledgerline.operators.numbering import number_rows
+from ledgerline.operators.numbering import number_rows, prior_max
 from ledgerline.plans.batch import BatchRun
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import BATCH, NODE_COLUMNS, PRODUCT_COLUMNS, ROW, TEXT_FIELDS
@@ -165,8 +165,7 @@ def late_lines_per_load(spark: SparkSession, tables: str) -> DataFrame:
     order = landing_src.load_order(uploads)
     per_load = run.cleaned.groupBy(BATCH).agg(F.max("order_date").alias("_latest"))
     loads = order.join(per_load, BATCH, "left")
-    w = Window.orderBy("apply_order").rowsBetween(Window.unboundedPreceding, -1)
-    loads = loads.withColumn("watermark", F.max("_latest").over(w))
+    loads = prior_max(loads, F.col("_latest"), ["apply_order"], name="watermark")
     lines = run.cleaned.join(loads.select(BATCH, "watermark"), BATCH, "inner")
     late = F.col("watermark").isNotNull() & (F.col("order_date") < F.col("watermark") - F.expr("INTERVAL 30 DAYS"))
     stats = lines.groupBy(BATCH).agg(
