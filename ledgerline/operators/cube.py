@@ -40,14 +40,20 @@ def cube_sums(
     keys = list(keys)
     value = F.col(measure) if isinstance(measure, str) else measure
     cells = fact.groupBy(*keys, *dims).agg(F.sum(value).alias("_cell"))
+    # Summing sums widens the decimal type again; the cells' type is the sum's type.
+    cell_type = cells.schema["_cell"].dataType
+
+    def total(c: str) -> Column:
+        return F.sum(c).cast(cell_type).alias(out)
+
     sets = [[*keys, *s] for s in _nonempty_subsets(dims)]
-    grouped = cells.groupingSets(sets, *keys, *dims).agg(F.sum("_cell").alias(out))
+    grouped = cells.groupingSets(sets, *keys, *dims).agg(total("_cell"))
     if keys:
-        totals = cells.groupBy(*keys).agg(F.sum("_cell").alias(out))
+        totals = cells.groupBy(*keys).agg(total("_cell"))
         grand = batches.select(*keys).distinct().join(totals, keys, "left")
     else:
         # A global aggregate always returns its one row, even on empty input.
-        grand = cells.agg(F.sum("_cell").alias(out))
+        grand = cells.agg(total("_cell"))
     for d in dims:
         grand = grand.withColumn(d, F.lit(None).cast("string"))
     return grouped.select(*keys, *dims, out).unionByName(grand.select(*keys, *dims, out))
@@ -62,4 +68,6 @@ def restricted_cube(fact: DataFrame, required: Sequence[str], keys: Sequence[str
     for size in range(len(free), -1, -1):
         for c in combinations(free, size):
             sets.append([*keys, *[d for d in dims if d in required or d in c]])
-    return fact.groupingSets(sets, *keys, *dims).agg(F.sum(measure).alias(out)).select(*keys, *dims, out)
+    value_type = fact.schema[measure].dataType
+    summed = fact.groupingSets(sets, *keys, *dims).agg(F.sum(measure).cast(value_type).alias(out))
+    return summed.select(*keys, *dims, out)

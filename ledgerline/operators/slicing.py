@@ -92,6 +92,8 @@ def slice_cells(
 
     # Pre-aggregate sales to cells once; sums of sums are the same sums.
     cells = sales.groupBy(BATCH, "product_id", "time_id", "location_id").agg(F.sum("total_sales").alias("total_sales"))
+    # The stored cube's sum type, kept when cells are summed again.
+    cells = cells.withColumn("total_sales", F.col("total_sales").cast(stored_cube.schema["total_sales_sum"].dataType))
 
     def restrict(df: DataFrame, req: DataFrame) -> DataFrame:
         return df.join(req.select(*keys, "want_product"), keys, "inner").where(_product_filter(df))

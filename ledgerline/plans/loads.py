@@ -64,7 +64,8 @@ def load_batches(spark: SparkSession, tables: str, folder: str | None = None) ->
     run = upload_run(spark, tables)
     folder = folder or output_folder(spark, "load_batches")
     write_batch_tables(run, folder)
-    return spark.read.parquet(os.path.join(folder, "fact")).select(BATCH, *FACT_COLUMNS)
+    stored = spark.read.parquet(os.path.join(folder, "fact"))
+    return stored.withColumn(BATCH, F.col(BATCH).cast("long")).select(BATCH, *FACT_COLUMNS)
 
 
 REPORT_STAGES = [

@@ -53,7 +53,9 @@ class Warehouse:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         if self._exists(name):
-            return self.spark.read.parquet(self._path(name))
+            df = self.spark.read.parquet(self._path(name))
+            # Partition folder names carry no type; load ids are longs.
+            return df.withColumn(BATCH, F.col(BATCH).cast("long")) if BATCH in df.columns else df
         return self.spark.createDataFrame([], schema)
 
     def published(self) -> DataFrame:
@@ -240,7 +242,7 @@ class Warehouse:
         sales = self.sales()
         cube = cube_sums(sales, sales, dims=["product_name", "time_id", "location_name"], keys=())
         cube.write.mode("overwrite").parquet(self._path("cube"))
-        return self.spark.read.parquet(self._path("cube"))
+        return self._read("cube", "product_name string, time_id string, location_name string, total_sales_sum decimal(31,2)")
 
 
 ROW_COL = "batch_row"
