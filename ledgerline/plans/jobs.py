@@ -16,7 +16,7 @@ from ledgerline.functions.numbers import cast_int, cast_price
 from ledgerline.functions.text import capitalize_words, trim_spaces
 from ledgerline.operators import analytics, cleansing, fact as fact_ops, normalize, numbering, products, routing, slicing
 from ledgerline.plans.batch import BatchRun
-from ledgerline.schemas import BATCH, NODE_COLUMNS, PRODUCT_COLUMNS, ROW, TEXT_FIELDS
+from ledgerline.schemas import BATCH, NODE_COLUMNS, PRODUCT_COLUMNS, TEXT_FIELDS
 from ledgerline.sources import landing as landing_src
 from ledgerline.sources.tables import read_table
 

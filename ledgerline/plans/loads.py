@@ -9,15 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleansing
-from ledgerline.operators.cube import cube_sums
 from ledgerline.operators.numbering import number_rows, prior_max
 from ledgerline.plans.batch import BatchRun
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.schemas import BATCH, NODE_COLUMNS, PRODUCT_COLUMNS, ROW, TEXT_FIELDS
+from ledgerline.schemas import BATCH, NODE_COLUMNS, ROW, TEXT_FIELDS
 from ledgerline.sources import landing as landing_src
 from ledgerline.sources.outputs import output_folder
 from ledgerline.sources.tables import read_table
