@@ -14,10 +14,12 @@ from ledgerline.llm import mixing
 from ledgerline.llm.chat import format_conversations, learned_text, read_turns
 from ledgerline.llm.credentials import GUESSED, secret_spans
 from ledgerline.llm.languages import infer_languages, learn_languages
+from ledgerline.llm.near_duplicates import Similarity, near_duplicates
 from ledgerline.llm.piece_encoding import PieceEncoder, decode_ids, encode_texts, model_path
 from ledgerline.llm.quality import learn_quality, quality_score
 from ledgerline.llm.texts import id_remainder
 from ledgerline.llm.top_vectors import top_vectors
+from ledgerline.llm.vector_links import link_vectors
 from ledgerline.session import materialize
 from ledgerline.sources.tables import read_table
 
@@ -129,3 +131,13 @@ def search_top_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 vectors with the largest integer inner product for every 20th vector."""
     embeddings = read_table(spark, tables, "embeddings")
     return top_vectors(embeddings, embeddings.where("vec_id % 20 = 0"))
+
+
+def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label, with cosine 0.93 or more: link counts and components."""
+    return link_vectors(read_table(spark, tables, "embeddings"), 0.93)
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents whose sets of 4-word shingles have a Jaccard similarity of 0.8 or more, as components."""
+    return near_duplicates(read_table(spark, tables, "documents"), Similarity(words=4, percent=80))

@@ -32,7 +32,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 LONG_RUN = 256
 
 # Words remembered by a task, so that frequent words are merged once.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 # Spaces stand at the start of a piece only, so a word ends before one.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -171,16 +171,18 @@ class PieceEncoder:
         codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
         symbols = self.letters[codes]
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
-        # A run starts with a word, or where two characters never meet in a piece.
-        first = np.ones(len(codes), bool)
-        met = codes[:-1] << 32 | codes[1:]
-        at = np.searchsorted(self.meeting, met)
-        first[1:] = self.meeting[np.minimum(at, len(self.meeting) - 1)] != met
+        first = np.zeros(len(codes), bool)
+        first[0] = True
         first[ends[:-1]] = True
-        starts = np.append(np.flatnonzero(first), len(codes))
-        for i in np.flatnonzero(np.diff(starts) > LONG_RUN):
-            self._merge_long(symbols[starts[i] : starts[i + 1]])
-            first[starts[i] : starts[i + 1]] = True
+        if max(map(len, words)) > LONG_RUN:
+            # Long words are cut where two characters never meet in a piece.
+            met = codes[:-1] << 32 | codes[1:]
+            at = np.minimum(np.searchsorted(self.meeting, met), len(self.meeting) - 1)
+            first[1:] |= self.meeting[at] != met
+            starts = np.append(np.flatnonzero(first), len(codes))
+            for i in np.flatnonzero(np.diff(starts) > LONG_RUN):
+                self._merge_long(symbols[starts[i] : starts[i + 1]])
+                first[starts[i] : starts[i + 1]] = True
         self._merge_rounds(symbols, np.cumsum(first))
 
         unknown = np.flatnonzero(symbols == _UNKNOWN)
@@ -197,17 +199,20 @@ class PieceEncoder:
         """Merge `symbols` in place; `run` numbers the run of each. Merged-away symbols become _GONE."""
         keys, made = self.pairs
         at, ids = np.arange(len(symbols)), symbols.copy()
+        # The piece that each symbol makes with the next one; only pairs that changed are looked up again.
+        joined, changed = np.full(len(ids), _UNKNOWN, np.int32), np.arange(len(ids) - 1)
         while len(at) > 1:
-            key = ids[:-1].astype(np.int64) << 32 | ids[1:]
+            key = ids[changed].astype(np.int64) << 32 | ids[changed + 1]
             found = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-            fits = (keys[found] == key) & (run[:-1] == run[1:])
-            rank = np.append(np.where(fits, self.rank[made[found]], _NONE), _NONE)
+            fits = (keys[found] == key) & (run[changed] == run[changed + 1])
+            joined[changed] = np.where(fits, made[found], _UNKNOWN)
+            rank = np.where(joined >= 0, self.rank[joined], _NONE)
             heads = np.flatnonzero(np.diff(run, prepend=-1))
             sizes = np.diff(np.append(heads, len(run)))
             best = np.minimum.reduceat(rank, heads)
             wins = (rank == np.repeat(best, sizes)) & (rank != _NONE)
             pair = np.flatnonzero(wins)
-            piece, owner = made[found[pair]], run[pair]
+            piece, owner = joined[pair], run[pair]
             # Of neighbouring winners every second one merges, from the left.
             chained = np.diff(pair, prepend=-2) == 1
             place = np.arange(len(pair))
@@ -220,9 +225,16 @@ class PieceEncoder:
             ids[pair] = piece
             symbols[at[pair]] = piece
             symbols[at[pair + 1]] = _GONE
+            fresh = np.zeros(len(at), bool)
+            fresh[pair] = True
+            fresh[np.maximum(pair - 1, 0)] = True
+            # Where the symbol before was merged away too, its owner has a new neighbour.
+            fresh[np.maximum(pair - 2, 0)] = True
             keep = np.repeat(best != _NONE, sizes)
             keep[pair + 1] = False
-            at, ids, run = at[keep], ids[keep], run[keep]
+            at, ids, run, joined = at[keep], ids[keep], run[keep], joined[keep]
+            joined[-1:] = _UNKNOWN
+            changed = np.flatnonzero(fresh[keep][:-1])
 
     def _merge_long(self, symbols: np.ndarray) -> None:
         """Merge one long run in place, taking pairs from a queue by rank and position."""
@@ -258,15 +270,19 @@ def encode_texts(encoder: PieceEncoder, text: Column) -> Column:
     """The ids of each text as array<int>, with the end id last; NULL is encoded as an empty text."""
 
     def encode(texts: list[str | None]) -> pa.Array:
-        return pa.array(encoder.encode(texts), pa.list_(pa.int32()))
+        ids = encoder.encode(texts)
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]))
 
-    return column_function(encode, "array<int>")(text)
+    return column_function(encode, "array<int>", once=True)(text)
 
 
 def decode_ids(encoder: PieceEncoder, ids: Column) -> Column:
     """The text that each array of ids stands for; a NULL array gives an empty text."""
 
     def decode(arrays: pa.Array) -> pa.Array:
-        return pa.array([encoder.decode(a.as_py() or ()) for a in arrays], pa.string())
+        ends = np.cumsum(arrays.value_lengths().fill_null(0).to_numpy()).tolist()
+        ids = arrays.flatten().to_numpy().tolist()
+        return pa.array([encoder.decode(ids[i:j]) for i, j in zip([0, *ends], ends, strict=False)], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)

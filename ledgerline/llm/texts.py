@@ -22,11 +22,13 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor
 
 
-def column_function(function: Callable[[list[str | None]], pa.Array], returns: str) -> Callable[[Column], Column]:
+def column_function(function: Callable[[list[str | None]], pa.Array], returns: str, once: bool = False) -> Callable[[Column], Column]:
     """A column function that tasks apply to slices of a text column.
 
     Slices end after about SLICE_CHARS characters, so a task's memory depends
     on neither the size of an Arrow batch nor the number of long texts in it.
+    With `once`, Spark stores the result for all its uses; otherwise a use inside
+    another Python function computes it again.
     """
 
     def run(texts: pa.Array) -> pa.Array:
@@ -34,7 +36,8 @@ def column_function(function: Callable[[list[str | None]], pa.Array], returns: s
         parts = [function(values[i:j]) for i, j in slices([len(t or "") for t in values], SLICE_CHARS)]
         return pa.concat_arrays(parts) if parts else function([])
 
-    return F.arrow_udf(run, returns)
+    column = F.arrow_udf(run, returns)
+    return column.asNondeterministic() if once else column
 
 
 def slices(sizes: Sequence[int], most: int) -> Iterator[tuple[int, int]]:
