@@ -17,6 +17,7 @@ from ledgerline.llm.languages import infer_languages, learn_languages
 from ledgerline.llm.near_duplicates import Similarity, near_duplicates
 from ledgerline.llm.piece_encoding import PieceEncoder, decode_ids, encode_texts, model_path
 from ledgerline.llm.quality import learn_quality, quality_score
+from ledgerline.llm.repeated_passages import remove_held_passages
 from ledgerline.llm.texts import id_remainder
 from ledgerline.llm.top_vectors import top_vectors
 from ledgerline.llm.vector_links import link_vectors
@@ -141,3 +142,15 @@ def link_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Documents whose sets of 4-word shingles have a Jaccard similarity of 0.8 or more, as components."""
     return near_duplicates(read_table(spark, tables, "documents"), Similarity(words=4, percent=80))
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove every 50-byte string that a document with a smaller id holds: counts and a digest of what is left."""
+    cleaned = remove_held_passages(read_table(spark, tables, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,7 +112,7 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93) -> DataFrame:
             table = pa.Table.from_batches([batch])
             keys = set(zip(table["label"].to_pylist(), table["dimensions"].to_pylist(), strict=True))
             for key in keys:
-                own = table.filter((pa.compute.field("label") == key[0]) & (pa.compute.field("dimensions") == key[1]))
+                own = table.filter((pc.field("label") == key[0]) & (pc.field("dimensions") == key[1]))
                 home, cells = pivots.cells(key, unit_rows(own["embedding"].combine_chunks()))
                 own = own.append_column("home", pa.array(home)).append_column("cells", pa.array(cells, pa.list_(pa.int32())))
                 yield from own.to_batches()
