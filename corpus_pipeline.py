@@ -30,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept"), "doc_id", "left_anti")
+    return docs.join(near_duplicates(docs).where("not kept").hint("merge"), "doc_id", "left_anti")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -259,7 +259,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
         F.col("node").alias("doc_id"),
         F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
     )
-    texts = documents.select("doc_id", "text").join(placed, "doc_id").select("block", F.col("doc_id").alias("id"), "text")
+    # One plan for all sizes: broadcasting the groups would only suit small corpora.
+    texts = documents.select("doc_id", "text").join(placed.hint("merge"), "doc_id").select("block", F.col("doc_id").alias("id"), "text")
 
     def confirmed(group: pa.Table) -> np.ndarray:
         return confirm_links(group["text"].to_pylist(), group["id"].to_numpy(), similarity)
