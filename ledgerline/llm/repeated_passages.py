@@ -25,9 +25,10 @@ from ledgerline.llm.texts import slices
 SPAN = 50
 GRAM = 12
 WINDOW = SPAN - GRAM + 1
+MARGIN = (SPAN - GRAM) // 2
 # Bytes of text cut into fragments at once, whose fragments form one group, and put together again at once.
 SLICE_BYTES = 4 << 20
-FRAGMENT_BYTES = 2 << 20
+FRAGMENT_BYTES = 8 << 20
 GROUP_BYTES = 8 << 20
 
 _CODEC = "zstd"
@@ -50,10 +51,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def _words(data: np.ndarray) -> np.ndarray:
-    """The 8 bytes from each position on as one number."""
+def _view_words(data: np.ndarray) -> np.ndarray:
+    """The 8 bytes from each position on as one number, without a copy for each position."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
-    return np.lib.stride_tricks.as_strided(padded[:8].view(np.uint64), (len(data),), (1,)).copy()
+    return np.lib.stride_tricks.as_strided(padded[:8].view(np.uint64), (len(data),), (1,))
+
+
+def _words(data: np.ndarray) -> np.ndarray:
+    return _view_words(data).copy()
 
 
 def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -86,24 +91,44 @@ def fragments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[first], sizes, anchor[first] - starts[first], least[starts[first]] >> np.uint64(32)
 
 
+def _meets_others(data: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Fragments that may share a string with another document; those alone in their buckets need no refinement.
+
+    A string of SPAN bytes reaches at least MARGIN bytes beyond its anchor on one
+    side, so fragments that share one also share a bucket of that longer gram.
+    """
+    lengths = sizes + SPAN - 1
+    begins = np.cumsum(lengths) - lengths
+    at, words = begins + anchors, _view_words(data)
+    found = np.zeros(len(sizes), bool)
+    for start in (at - MARGIN, at):
+        rows = np.flatnonzero((start >= begins) & (start + MARGIN + GRAM <= begins + lengths))
+        if len(rows) == 0:
+            continue
+        gram = np.zeros(len(rows), np.uint64)
+        for offset in (0, 8, 16, MARGIN + GRAM - 8):
+            gram = _mix(gram * _ODD + words[start[rows] + offset])
+        order = np.argsort(gram)
+        heads = np.flatnonzero(np.concatenate(([True], np.diff(gram[order]) != 0)))
+        holder = documents[rows][order]
+        several = np.minimum.reduceat(holder, heads) < np.maximum.reduceat(holder, heads)
+        found[rows[order]] |= np.repeat(several, np.diff(np.append(heads, len(order))))
+    return np.flatnonzero(found)
+
+
 def already_held(data: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """For every string of the fragments, whether a document with a smaller id holds it.
 
     Fragments lie one after the other in `data`; each has `sizes` strings and so SPAN - 1 more bytes.
     """
-    begins = np.cumsum(sizes + SPAN - 1) - (sizes + SPAN - 1)
-    words = _words(data)
     held = np.zeros(sizes.sum(), bool)
-    # Fragments alone in the bucket of their anchor need no refinement.
-    at = begins + anchors
-    bucket = np.unique(words[at] * _ODD ^ words[at + GRAM - 8], return_inverse=True)[1]
-    lowest, highest = np.full(bucket.max() + 1, np.iinfo(np.int64).max), np.full(bucket.max() + 1, np.iinfo(np.int64).min)
-    np.minimum.at(lowest, bucket, documents)
-    np.maximum.at(highest, bucket, documents)
-    shared = np.flatnonzero(lowest[bucket] < highest[bucket])
+    shared = _meets_others(data, sizes, anchors, documents)
     if len(shared) == 0:
         return held
-    own, begins = sizes[shared], begins[shared]
+    lengths = sizes + SPAN - 1
+    data = data[_spread((np.cumsum(lengths) - lengths)[shared], lengths[shared])]
+    own, words = sizes[shared], _words(data)
+    begins = np.cumsum(lengths[shared]) - lengths[shared]
     # Buckets of 16 bytes, then of 32 wherever a string or its last 32 bytes start, then of SPAN.
     later = np.concatenate((words[8:], np.zeros(8, np.uint64)))[: len(words)]
     grams = _mix(_mix(words) + later * _ODD)
@@ -233,7 +258,7 @@ def remove_held_passages(documents: DataFrame) -> DataFrame:
 
 def _repeats(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which fragments equal one of a document with a smaller id; fragments come by ascending id."""
-    words, last = _words(data), lengths - 8
+    words, last = _view_words(data), lengths - 8
     hashed = lengths.astype(np.uint64)
     for offset in range(0, lengths.max(initial=0), 8):
         hashed = _mix(hashed * _ODD + words[starts + np.minimum(offset, last)])
