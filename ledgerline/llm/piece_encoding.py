@@ -15,7 +15,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +105,19 @@ class PieceEncoder:
         order = np.argsort(keys)
         return keys[order], np.fromiter(made.values(), np.int32, len(made))[order]
 
+    @cached_property
+    def close_pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """A table of what pairs of frequent characters make, and each symbol's place in it."""
+        common = [i for piece, i in self.ids.items() if len(piece) == 1 and (ord(piece) < 0x180 or piece == SPACE)]
+        places = np.full(len(self.pieces) + 1, len(common), np.int32)
+        places[common] = np.arange(len(common))
+        table = np.full((len(common), len(common)), _UNKNOWN, np.int32)
+        keys, made = self.pairs
+        left, right = places[keys >> 32], places[keys & 0xFFFFFFFF]
+        both = (left < len(common)) & (right < len(common))
+        table[left[both], right[both]] = made[both]
+        return places, table
+
     @cached_property
     def settled(self) -> np.ndarray:
         """Pieces that no better or equally ranked piece can grow from: all their pairs may merge in one round."""
@@ -130,7 +143,7 @@ class PieceEncoder:
         return self.rank.tolist()
 
     @cached_property
-    def words(self) -> dict[str, list[int]]:
+    def words(self) -> dict[str, tuple[int, ...]]:
         """Ids of words already encoded by this task."""
         return {}
 
@@ -155,7 +168,7 @@ class PieceEncoder:
         """The ids of every text, with the end id last; a NULL text is as an empty one."""
         split = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         known = self.words
-        new = list(set(chain.from_iterable(split)).difference(known))
+        new = list(set(filterfalse(known.__contains__, chain.from_iterable(split))))
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = list(set(chain.from_iterable(split)))
@@ -163,7 +176,7 @@ class PieceEncoder:
         end = [self.end_id]
         return [list(chain(chain.from_iterable(map(known.__getitem__, words)), end)) for words in split]
 
-    def merge(self, words: Sequence[str]) -> list[list[int]]:
+    def merge(self, words: Sequence[str]) -> list[tuple[int, ...]]:
         """The ids of every word, by merge rounds over the symbols of all words at once."""
         if not words:
             return []
@@ -192,7 +205,7 @@ class PieceEncoder:
         ids = np.repeat(symbols, tokens)
         ids[ids == _UNKNOWN] = np.frombuffer(spelled, np.uint8).astype(np.int32) + self.byte_start
         cuts = np.concatenate(([0], np.cumsum(tokens)[ends - 1])).tolist()
-        flat = ids.tolist()
+        flat = tuple(ids.tolist())  # unlike lists, tuples of numbers cost the garbage collector nothing
         return [flat[i:j] for i, j in zip(cuts, cuts[1:], strict=False)]
 
     def _merge_rounds(self, symbols: np.ndarray, run: np.ndarray) -> None:
@@ -200,7 +213,8 @@ class PieceEncoder:
         keys, made = self.pairs
         at, ids = np.arange(len(symbols)), symbols.copy()
         # The piece that each symbol makes with the next one; only pairs that changed are looked up again.
-        joined, changed = np.full(len(ids), _UNKNOWN, np.int32), np.arange(len(ids) - 1)
+        joined, changed = self._first_pairs(symbols, run)
+        growing_runs = np.zeros(int(run[-1]) + 1, bool)
         while len(at) > 1:
             key = ids[changed].astype(np.int64) << 32 | ids[changed + 1]
             found = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
@@ -219,7 +233,10 @@ class PieceEncoder:
             leftmost = (place - np.maximum.accumulate(np.where(chained, 0, place))) % 2 == 0
             # Where a merged piece might grow at once, only the run's first pair merges.
             leader = np.diff(owner, prepend=-1) != 0
-            growing = np.isin(owner, owner[~self.settled[piece]])
+            unsettled = owner[~self.settled[piece]]
+            growing_runs[unsettled] = True
+            growing = growing_runs[owner]
+            growing_runs[unsettled] = False
             merge = np.where(growing, leader, leftmost)
             pair, piece = pair[merge], piece[merge]
             ids[pair] = piece
@@ -236,6 +253,16 @@ class PieceEncoder:
             joined[-1:] = _UNKNOWN
             changed = np.flatnonzero(fresh[keep][:-1])
 
+    def _first_pairs(self, symbols: np.ndarray, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece each character makes with the next one, and the places still to look up: those beyond the table."""
+        places, table = self.close_pairs
+        place = places[symbols]  # an unknown character has the last place, which is outside the table
+        inside = (place[:-1] < len(table)) & (place[1:] < len(table))
+        joined = np.full(len(symbols), _UNKNOWN, np.int32)
+        at = np.flatnonzero(inside & (run[:-1] == run[1:]))
+        joined[at] = table[place[at], place[at + 1]]
+        return joined, np.flatnonzero(~inside)
+
     def _merge_long(self, symbols: np.ndarray) -> None:
         """Merge one long run in place, taking pairs from a queue by rank and position."""
         ids = symbols.tolist()
