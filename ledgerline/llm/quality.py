@@ -52,7 +52,8 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     # A word's hash is the sum of its mixed characters, each weighted by its place in the word.
     place = np.arange(len(codes), dtype=np.uint32)
-    place[begins[0] if len(begins) else 0 :] -= np.repeat(begins, np.diff(np.append(begins, len(codes)))).astype(np.uint32)
+    if len(begins):
+        place[begins[0] :] -= np.repeat(begins, np.diff(np.append(begins, len(codes)))).astype(np.uint32)
     mixed = (codes.astype(np.uint32) + np.uint32(0x7F4A7C15)) * (place * np.uint32(2) + np.uint32(0x9E3779B1))
     mixed ^= mixed >> np.uint32(13)
     mixed[space] = 0
