@@ -19,26 +19,6 @@ from ledgerline.session import materialize
 _PART = "_slice"
 _POS = "_slice_pos"
 
-# Inputs whose estimated size is at most this are numbered by one ordinary
-# window: a single task handles them easily, and the range slices would cost
-# more in extra jobs than they save. Larger inputs always take the slices.
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of df, from file sizes and operator widths; no job runs."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def _is_small(df: DataFrame) -> bool:
-    return estimated_bytes(df) <= SMALL_INPUT_BYTES
-
-
-def _window(partition_by: Sequence[str], order_by: Sequence[str | Column]) -> Window:
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    return (Window.partitionBy(*partition_by) if partition_by else Window).orderBy(*cols)
-
 
 def _slices(df: DataFrame, keys: Sequence[str | Column], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -64,9 +44,6 @@ def running_total(
     """
     keys = [*partition_by, *order_by]
     base = df.withColumn("_value", F.coalesce(value.cast("long"), F.lit(0)))
-    if partitions is None and _is_small(df):
-        w = _window(partition_by, order_by).rowsBetween(Window.unboundedPreceding, 0)
-        return base.withColumn(name, F.sum("_value").over(w)).drop("_value")
     tagged = _slices(base, keys, partitions)
     w_slice = Window.partitionBy(_PART, *partition_by).orderBy(_POS)
     # Totals inside a slice: rows of one slice and group are contiguous and
@@ -96,8 +73,6 @@ def number_rows(
     partitioning. No task ever holds more than one range slice of the rows.
     """
     keys = [*partition_by, *order_by]
-    if partitions is None and _is_small(df):
-        return df.withColumn(name, F.row_number().over(_window(partition_by, order_by)).cast("long"))
     tagged = _slices(df, keys, partitions)
     # Inside one slice the rows of a group are consecutive positions.
     stats = tagged.groupBy(_PART, *partition_by).agg(
@@ -113,18 +88,6 @@ def number_rows(
     return numbered.drop(_PART, _POS, "_first_pos", "_before")
 
 
-def dense_number(
-    df: DataFrame,
-    value_cols: Sequence[str],
-    partition_by: Sequence[str] = (),
-    name: str = "dense_number",
-) -> DataFrame:
-    """Add `name`: the 1-based rank of each distinct `value_cols` combination within its group."""
-    distinct = df.select(*partition_by, *value_cols).distinct()
-    ranks = number_rows(distinct, value_cols, partition_by, name)
-    return _join_null_safe(df, ranks, [*partition_by, *value_cols])
-
-
 def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join on columns that may hold NULLs, NULL matching NULL."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
@@ -145,9 +108,6 @@ def prior_max(
     slices keep the work spread over tasks; only the per-slice maxima meet.
     """
     base = df.withColumn("_value", value)
-    if partitions is None and _is_small(df):
-        w = _window((), order_by).rowsBetween(Window.unboundedPreceding, -1)
-        return base.withColumn(name, F.max("_value").over(w)).drop("_value")
     tagged = _slices(base, list(order_by), partitions)
     w_slice = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
     local = tagged.withColumn("_local", F.max("_value").over(w_slice))

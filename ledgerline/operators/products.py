@@ -43,10 +43,10 @@ def price_history(dim: DataFrame) -> DataFrame:
     """Each version with valid_from and valid_to.
 
     valid_to is the next version's valid_from, versions of a product_id ordered
-    by (last_update_date, product_key); NULL for the last. A sale at time x
+    by last_update_date, then by the number of their key; NULL for the last. A sale at time x
     takes the version with valid_from <= x < valid_to.
     """
-    w = Window.partitionBy(BATCH, "product_id").orderBy("last_update_date", "product_key")
+    w = Window.partitionBy(BATCH, "product_id").orderBy("last_update_date", key_number(F.col("product_key"), VERSION_KEY_PREFIX))
     return dim.select(
         *[c for c in dim.columns],
         F.col("last_update_date").alias("valid_from"),

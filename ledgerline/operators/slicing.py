@@ -111,9 +111,7 @@ def slice_cells(
         [BATCH, "product_id"],
         "inner",
     )
-    any_product = stored_cube.join(
-        F.broadcast(plain.where(F.col("want_product").isNull()).select(BATCH, "request_id")), BATCH, "inner"
-    )
+    any_product = stored_cube.join(plain.where(F.col("want_product").isNull()).select(BATCH, "request_id"), BATCH, "inner")
     out = with_product.select(*keys, *cube_cols).unionByName(any_product.select(*keys, *cube_cols))
 
     def members(kind_requests: DataFrame, node_col: str, grain: Column, dim: DataFrame, closure: DataFrame, roots: int, need: bool) -> DataFrame:

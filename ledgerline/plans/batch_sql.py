@@ -190,7 +190,7 @@ priced AS (
   SELECT p.line_id, p.order_id, p.quantity_ordered, p.product, p.order_date,
     (SELECT v.price_each FROM versions v WHERE v.product = p.product AND v.first_seen <= p.order_date
      ORDER BY v.first_seen DESC, v.vno DESC LIMIT 1) AS unit_price,
-    'PID_' || lpad(CAST((SELECT min(pno) FROM versions v WHERE v.product = p.product) AS VARCHAR), 4, '0') AS product_id,
+    'PID_' || format('{:04d}', (SELECT min(pno) FROM versions v WHERE v.product = p.product)) AS product_id,
     n.location_id,
     'D' || p.year || p.halfyear || p.quarter || p.month || p.day AS time_id
   FROM placed p JOIN nodes n USING (state_key, zip_code, city, street)),
@@ -237,7 +237,7 @@ SELECT NULL, NULL, NULL, CAST(sum(total_sales) AS DECIMAL(31, 2)) FROM fact
 
 _HISTORICAL = r"""
 , dimv AS (
-  SELECT product, price_each, first_seen, 'PID_' || lpad(CAST(pno AS VARCHAR), 4, '0') AS product_id, vno FROM versions),
+  SELECT product, price_each, first_seen, 'PID_' || format('{:04d}', pno) AS product_id, vno FROM versions),
 lp AS (SELECT DISTINCT c.line_id, v.product_id FROM cleaned c JOIN dimv v ON lower(v.product) = lower(c.product)),
 kv AS (SELECT product_id, count(*) AS k FROM dimv GROUP BY product_id),
 priced_as_of AS (

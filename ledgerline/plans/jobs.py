@@ -8,6 +8,8 @@ upload calls.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from ledgerline.operators import analytics, cleansing, fact as fact_ops, normali
 from ledgerline.plans.batch import BatchRun
 from ledgerline.schemas import BATCH, NODE_COLUMNS, PRODUCT_COLUMNS, TEXT_FIELDS
 from ledgerline.sources import landing as landing_src
+from ledgerline.sources.outputs import output_folder
 from ledgerline.sources.tables import read_table
 
 LINE_COLUMNS = ["line_id", *TEXT_FIELDS]
@@ -160,8 +163,14 @@ CLEANED_COLUMNS = ["line_id", "order_id", "product", "quantity_ordered", "price_
 
 
 def cleanse_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The typed cleaned lines of the batch."""
-    return single_run(spark, tables).cleaned.select(*CLEANED_COLUMNS)
+    """The typed cleaned lines of the batch; they and the rejected lines are stored in the output folder."""
+    run = single_run(spark, tables)
+    folder = output_folder(spark, "cleanse_lines")
+    rejected = cleansing.quarantine_lines(run.routed, run.cleansed, run.candidates)
+    rejected.select("line_id", "reason", *TEXT_FIELDS).write.parquet(os.path.join(folder, "quarantine"))
+    cleaned = run.cleaned.select(*CLEANED_COLUMNS)
+    cleaned.write.parquet(os.path.join(folder, "cleaned"))
+    return spark.read.schema(cleaned.schema).parquet(os.path.join(folder, "cleaned"))
 
 
 def quarantine_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -291,8 +300,11 @@ def build_fact(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_fact_corrected(spark: SparkSession, tables: str) -> DataFrame:
-    """The fact with one row per placed cleaned line."""
-    return single_run(spark, tables).fact.select(*FACT_COLUMNS)
+    """The fact with one row per placed cleaned line; lines without a place are stored in the output folder."""
+    run = single_run(spark, tables)
+    unplaced = run.quarantine.where(F.col("reason") == "address").select("line_id", "reason", *TEXT_FIELDS)
+    unplaced.write.parquet(os.path.join(output_folder(spark, "build_fact_corrected"), "quarantine"))
+    return run.fact.select(*FACT_COLUMNS)
 
 
 def distinct_sales(spark: SparkSession, tables: str) -> DataFrame:

@@ -62,8 +62,9 @@ def load_batches(spark: SparkSession, tables: str, folder: str | None = None) ->
     run = upload_run(spark, tables)
     folder = folder or output_folder(spark, "load_batches")
     write_batch_tables(run, folder)
-    stored = spark.read.parquet(os.path.join(folder, "fact"))
-    return stored.withColumn(BATCH, F.col(BATCH).cast("long")).select(BATCH, *FACT_COLUMNS)
+    # The schema is declared, as loads that accept no line leave no files to infer it from.
+    declared = run.fact.select(*FACT_COLUMNS, F.col(BATCH).cast("long")).schema
+    return spark.read.schema(declared).parquet(os.path.join(folder, "fact")).select(BATCH, *FACT_COLUMNS)
 
 
 REPORT_STAGES = [

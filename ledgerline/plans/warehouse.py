@@ -53,9 +53,8 @@ class Warehouse:
 
     def _read(self, name: str, schema: str) -> DataFrame:
         if self._exists(name):
-            df = self.spark.read.parquet(self._path(name))
-            # Partition folder names carry no type; load ids are longs.
-            return df.withColumn(BATCH, F.col(BATCH).cast("long")) if BATCH in df.columns else df
+            # The schema is declared, as a load that accepted nothing leaves no files to infer it from.
+            return self.spark.read.schema(schema).parquet(self._path(name))
         return self.spark.createDataFrame([], schema)
 
     def published(self) -> DataFrame:
@@ -67,6 +66,11 @@ class Warehouse:
         sales = self._read("sales", SALES_SCHEMA)
         return sales.join(self.published().select(BATCH), BATCH, "left_semi")
 
+    def late_uploads(self, uploads: DataFrame) -> DataFrame:
+        """Rows of `uploads` that arrived after their call was published, and so were never loaded."""
+        used = self._read("uploads", f"upload_id long, {BATCH} long").select("upload_id")
+        return uploads.join(self.published().select(BATCH), BATCH, "left_semi").join(used, "upload_id", "left_anti")
+
     def _write_partitions(self, df: DataFrame, name: str) -> None:
         (
             df.write.option("partitionOverwriteMode", "dynamic")
@@ -108,6 +112,7 @@ class Warehouse:
         from ledgerline.plans.loads import report
 
         self._write_partitions(report(run), "reports")
+        self._write_partitions(calls.select("upload_id", BATCH), "uploads")
         # The manifest last: only now do readers see these calls.
         pending.write.mode("append").parquet(self._path("loads"))
         return run

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import BATCH, ROW, TEXT_FIELDS
@@ -14,6 +14,11 @@ _FILE_SHIFT = 31
 LANDING_COLUMNS = [BATCH, ROW, "line_id", "file_name", "line_no", *TEXT_FIELDS]
 
 
+def line_position(file_pos: Column, line_no: Column) -> Column:
+    """Where a line stands in its batch."""
+    return file_pos.cast("long") * F.lit(1 << _FILE_SHIFT) + line_no.cast("long")
+
+
 def single_batch(order_lines: DataFrame, load_id: int = 0) -> DataFrame:
     """All order lines as one batch, in line_id order."""
     return order_lines.select(
@@ -33,7 +38,7 @@ def upload_batches(order_lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """
     calls = uploads.select(BATCH, "file_pos", "file_name")
     lines = calls.join(order_lines, "file_name", "inner")
-    position = F.col("file_pos").cast("long") * F.lit(1 << _FILE_SHIFT) + F.col("line_no").cast("long")
+    position = line_position(F.col("file_pos"), F.col("line_no"))
     return lines.select(
         F.col(BATCH).cast("long").alias(BATCH),
         position.alias(ROW),

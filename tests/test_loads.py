@@ -6,7 +6,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import BATCH_A, make_lines
+from ledgerline.plans.batch import BatchRun
 from ledgerline.plans.warehouse import Warehouse
+from ledgerline.schemas import TEXT_FIELDS
+from ledgerline.sources.csv import read_sales_csv, split_malformed
 from ledgerline.streaming import streams
 
 # Invented second batch: one new product at a new street.
@@ -85,3 +88,42 @@ def test_dedupe_stream_survives_restart(spark):
     cols = first.columns
     assert sorted(tuple(r) for r in first.collect()) == sorted(tuple(r) for r in expected.select(*cols).collect())
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
+
+
+def test_load_that_accepts_nothing_leaves_a_readable_warehouse(spark):
+    lines, uploads = _tables(spark)
+    blank = lines.select(*[F.lit(None).cast(t).alias(c) if c in TEXT_FIELDS else F.col(c) for c, t in lines.dtypes])
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.load(blank, uploads.where("load_id = 1"))
+    assert _sales(wh) == []
+    wh.load(lines, uploads.where("load_id = 2"))
+    assert len(_sales(wh)) == 1
+
+
+def test_uploads_that_arrive_after_their_call_are_listed(spark):
+    lines, uploads = _tables(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.load(lines, uploads)
+    late = uploads.where("upload_id = 2").withColumns({"upload_id": F.lit(9).cast("long"), "load_id": F.lit(1).cast("long")})
+    assert [r.upload_id for r in wh.late_uploads(uploads.unionByName(late)).collect()] == [9]
+
+
+def test_csv_exports_load_twice_in_one_session(spark, tmp_path):
+    # Invented exports: a quoted empty field, a missing one, and a line of five fields.
+    header = ",".join(f'"{c}"' for c in TEXT_FIELDS)
+    (tmp_path / "a.csv").write_text(
+        f'{header}\n"1","Cable ""2m""","2","11.95","02/01/19 08:00","1 Elm St, Boston, MA 02215"\n'
+        '"2","","1","5.00","02/01/19 09:00","1 Elm St, Boston, MA 02215"\n1,A,1,1.00,01/01/19 10:00\n'
+    )
+    (tmp_path / "b.csv").write_text(f'{header}\n"3",,"1","5.00","02/01/19 09:00","9 Oak St, Austin, TX 73301"\n')
+    paths = [str(tmp_path / name) for name in ("a.csv", "b.csv")]
+    for _ in range(2):
+        lines, malformed = split_malformed(read_sales_csv(spark, paths, load_id=4))
+        assert [(r.line_no, r.order_id, r.product) for r in lines.orderBy("line_id").collect()] == [
+            (2, "1", 'Cable "2m"'),
+            (3, "2", ""),
+            (2, "3", None),
+        ]
+        assert [(r.line_no, r.malformed_line) for r in malformed.collect()] == [(4, "1,A,1,1.00,01/01/19 10:00")]
+        fact = BatchRun(lines).fact.collect()
+        assert ("1", "23.90") in {(str(r.order_id), str(r.total_sales)) for r in fact}
