@@ -28,7 +28,7 @@ WINDOW = SPAN - GRAM + 1
 MARGIN = (SPAN - GRAM) // 2
 # Bytes of text cut into fragments at once, whose fragments form one group, and put together again at once.
 SLICE_BYTES = 4 << 20
-FRAGMENT_BYTES = 8 << 20
+FRAGMENT_BYTES = 4 << 20
 GROUP_BYTES = 8 << 20
 
 _CODEC = "zstd"
@@ -217,7 +217,8 @@ def remove_held_passages(documents: DataFrame) -> DataFrame:
         data, deltas, places, sizes, anchors = zip(*map(unpack, table["packed"].to_pylist()), strict=True)
         ids = np.concatenate([np.cumsum(d) for d in deltas])
         places, sizes, anchors = (np.concatenate(c).astype(np.int64) for c in (places, sizes, anchors))
-        held = already_held(np.concatenate(data), sizes, anchors, ids)
+        data = np.concatenate(data)
+        held = already_held(data, sizes, anchors, ids)
         return pa.Table.from_batches([emit(ranges(covered(ids, places, sizes, held)))])
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
