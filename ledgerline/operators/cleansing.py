@@ -16,9 +16,9 @@ fields do not type is quarantined as 'uncastable'.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_order_date
@@ -41,32 +41,32 @@ def repair_rows(routed: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(repair: DataFrame) -> DataFrame:
-    """Per group of repair lines equal on all six texts: size and earliest position.
+    """Per group of repair lines equal on all six texts: its size.
 
-    Columns: load_id, six texts, copies, first_row. Partial aggregation combines
-    a hot group on the map side, so no task holds a whole group.
+    Columns: load_id, six texts, copies. Partial aggregation combines a hot
+    group on the map side, so no task holds a whole group.
     """
-    return repair.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("copies"), F.min(ROW).alias("first_row"))
+    return repair.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def with_group_size(repair: DataFrame, groups: DataFrame) -> DataFrame:
-    return repair.join(groups, GROUP_KEY, "inner")
+def first_copies(repair: DataFrame, groups: DataFrame) -> DataFrame:
+    """The two earliest lines of every group, with `copies` and their place `copy_no` (1 or 2).
+
+    Spark applies the limit on `copy_no` before the shuffle too, so a task sends
+    at most two lines of a group, however often the group repeats.
+    """
+    place = F.row_number().over(Window.partitionBy(*GROUP_KEY).orderBy(ROW))
+    return repair.withColumn("copy_no", place).where(F.col("copy_no") <= 2).join(groups, GROUP_KEY, "inner")
 
 
 def keep_one_duplicate(sized: DataFrame) -> DataFrame:
     """The earliest line of every duplicate group (two or more copies), with `copies`."""
-    return sized.where((F.col("copies") >= 2) & (F.col(ROW) == F.col("first_row")))
+    return sized.where((F.col("copies") >= 2) & (F.col("copy_no") == 1))
 
 
 def quarantine_duplicates(sized: DataFrame) -> DataFrame:
     """The second-earliest line of every duplicate group; later copies vanish."""
-    later = sized.where((F.col("copies") >= 2) & (F.col(ROW) > F.col("first_row")))
-    second = later.groupBy(F.col(BATCH).alias("_b"), "first_row").agg(F.min(ROW).alias("_second_row"))
-    return later.join(
-        second,
-        (F.col(BATCH) == F.col("_b")) & (F.col(ROW) == F.col("_second_row")),
-        "left_semi",
-    )
+    return sized.where(F.col("copy_no") == 2)
 
 
 def drop_duplicate_groups(sized: DataFrame) -> DataFrame:
@@ -121,53 +121,64 @@ def type_lines(df: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class Cleansed:
-    """What cleansing produces for a batch (or for many batches at once)."""
-
-    repair: DataFrame
-    groups: DataFrame
-    kept: DataFrame
-    second_copies: DataFrame
-    working: DataFrame
-    unique: DataFrame
-    rekeyed: DataFrame
-    max_ids: DataFrame
-    candidates: DataFrame  # every line that would enter cleaned, typed
-
-
 CANDIDATE_COLUMNS = [BATCH, ROW, "line_id", "file_name", "line_no", *TEXT_FIELDS, "rekeyed", "old_order_id", "source"]
 
 
-def cleanse(routed: DataFrame) -> Cleansed:
-    """Run the repair steps on routed lines and type everything that enters cleaned."""
-    repair = repair_rows(routed)
-    groups = duplicate_groups(repair)
-    # Kept copies, second copies and the working set all read the sized rows.
-    sized = materialize(with_group_size(repair, groups))
-    kept = keep_one_duplicate(sized)
-    second = quarantine_duplicates(sized)
-    working = drop_duplicate_groups(sized)
-    unique, colliding = split_unique_orders(working)
-    clean = routed.where(F.col("route") == "clean")
-    max_ids = largest_clean_id(clean, kept, unique)
-    rekeyed = rekey_orders(colliding, max_ids)
-
-    def tag(df: DataFrame, source: str, is_rekeyed: bool) -> DataFrame:
-        out = df.withColumn("rekeyed", F.lit(is_rekeyed)).withColumn("source", F.lit(source))
-        if not is_rekeyed:
-            out = out.withColumn("old_order_id", F.lit(None).cast("string"))
-        else:
-            out = out.withColumn("order_id", F.col("new_order_id").cast("string"))
-        return out.select(*CANDIDATE_COLUMNS)
-
-    candidates = (
-        tag(clean, "clean", False)
-        .unionByName(tag(kept, "kept", False))
-        .unionByName(tag(unique, "unique", False))
-        .unionByName(tag(rekeyed, "rekeyed", True))
-    )
-    return Cleansed(repair, groups, kept, second, working, unique, rekeyed, max_ids, type_lines(candidates))
+class Cleansed:
+    """The repair steps over the routed lines of one or many batches, each built on first use."""
+
+    def __init__(self, routed: DataFrame):
+        self.clean = routed.where(F.col("route") == "clean")
+        self.repair = repair_rows(routed)
+        self.groups = duplicate_groups(self.repair)
+
+    @cached_property
+    def _sized(self) -> DataFrame:
+        """Stored once: kept copies, second copies and the working set all read it."""
+        return materialize(first_copies(self.repair, self.groups))
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return keep_one_duplicate(self._sized)
+
+    @cached_property
+    def second_copies(self) -> DataFrame:
+        return quarantine_duplicates(self._sized)
+
+    @cached_property
+    def working(self) -> DataFrame:
+        return drop_duplicate_groups(self._sized)
+
+    @cached_property
+    def _settled(self) -> tuple[DataFrame, DataFrame]:
+        return split_unique_orders(self.working)
+
+    @property
+    def unique(self) -> DataFrame:
+        return self._settled[0]
+
+    @cached_property
+    def rekeyed(self) -> DataFrame:
+        return rekey_orders(self._settled[1], largest_clean_id(self.clean, self.kept, self.unique))
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Every line that would enter cleaned, typed."""
+
+        def tag(df: DataFrame, source: str, is_rekeyed: bool) -> DataFrame:
+            out = df.withColumn("rekeyed", F.lit(is_rekeyed)).withColumn("source", F.lit(source))
+            if not is_rekeyed:
+                out = out.withColumn("old_order_id", F.lit(None).cast("string"))
+            else:
+                out = out.withColumn("order_id", F.col("new_order_id").cast("string"))
+            return out.select(*CANDIDATE_COLUMNS)
+
+        return type_lines(
+            tag(self.clean, "clean", False)
+            .unionByName(tag(self.kept, "kept", False))
+            .unionByName(tag(self.unique, "unique", False))
+            .unionByName(tag(self.rekeyed, "rekeyed", True))
+        )
 
 
 def cleaned_lines(candidates: DataFrame) -> DataFrame:

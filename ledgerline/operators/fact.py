@@ -22,6 +22,11 @@ from ledgerline.schemas import BATCH, ROW
 FACT_OUT = [BATCH, ROW, "line_id", "order_id", "product_id", "location_id", "time_id", "quantity_ordered", "total_sales"]
 
 
+# The lines of one product are priced in this many parts, so that a product with a
+# large share of all lines does not meet its prices in one task.
+PRODUCT_SPREAD = 16
+
+
 def lookup_product(cleaned: DataFrame, dim: DataFrame) -> DataFrame:
     """Every (line, version) pair whose names are equal lower-cased."""
     d = dim.select(BATCH, F.lower("product_name").alias("_name"), "product_key", "product_id")
@@ -44,22 +49,24 @@ def price_as_of(lines: DataFrame, intervals: DataFrame, on_lower_name: bool) ->
         "valid_from",
         "valid_to",
         "versions",
+        F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SPREAD - 1))).alias("_part"),
     )
     key = F.lower("product") if on_lower_name else F.col("product")
-    left = lines.withColumn("_lname", key)
-    cond = (F.col(BATCH) == F.col("_b")) & (F.col("_lname") == F.col("_name")) & in_interval(F.col("order_date"), iv)
-    return left.join(iv, cond, "inner").drop("_b", "_name", "_lname", "valid_from", "valid_to")
+    left = lines.withColumn("_lname", key).withColumn("_spread", F.pmod(F.hash(ROW), F.lit(PRODUCT_SPREAD)))
+    same = (F.col(BATCH) == F.col("_b")) & (F.col("_lname") == F.col("_name")) & (F.col("_spread") == F.col("_part"))
+    matched = left.join(iv, same & in_interval(F.col("order_date"), iv), "inner")
+    return matched.drop("_b", "_name", "_lname", "_spread", "_part", "valid_from", "valid_to")
 
 
 def lookup_location(normalized: DataFrame, location_dim: DataFrame) -> DataFrame:
-    """(load_id, batch_row, line_id, location_id): street nodes whose label matches the rebuilt address, case-insensitively."""
+    """Placed lines with location_id: each street node whose label matches the rebuilt address, case-insensitively."""
     streets = location_dim.where(F.col("level") == 0).select(
         BATCH, F.lower("node_label").alias("_label"), F.col("node_id").alias("location_id")
     )
     rebuilt = F.lower(
         F.concat(F.col("street"), F.lit(", "), F.col("city"), F.lit(", "), F.col("state"), F.lit(" "), F.col("zip_code"))
     )
-    lines = normalized.where(has_place(normalized)).select(BATCH, ROW, "line_id", rebuilt.alias("_label"))
+    lines = normalized.where(has_place(normalized)).withColumn("_label", rebuilt)
     return lines.join(streets, [BATCH, "_label"], "inner").drop("_label")
 
 
@@ -71,10 +78,7 @@ def build_fact_reference(normalized: DataFrame, intervals: DataFrame, location_d
     materializing the repeats. `repeat_copies` expands the rows when they are
     returned as they were stored.
     """
-    priced = price_as_of(normalized, intervals, on_lower_name=True)
-    places = lookup_location(normalized, location_dim).drop("line_id")
-    fact = priced.join(places, [BATCH, ROW], "inner")
-    return fact.select(
+    return price_as_of(lookup_location(normalized, location_dim), intervals, on_lower_name=True).select(
         BATCH,
         ROW,
         "line_id",

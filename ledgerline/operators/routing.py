@@ -69,13 +69,6 @@ def id_occurrences(landing: DataFrame) -> DataFrame:
     )
 
 
-def with_unique_flag(landing: DataFrame) -> DataFrame:
-    counts = id_occurrences(landing)
-    return landing.join(counts, [BATCH, "order_id"], "left").withColumn(
-        "unique_id", F.coalesce(F.col("id_rows") == 1, F.lit(False))
-    ).drop("id_rows")
-
-
 def unique_id_rows(landing: DataFrame) -> DataFrame:
     """Lines whose order id text occurs exactly once in the batch, rejected lines included."""
     counts = id_occurrences(landing).where(F.col("id_rows") == 1).drop("id_rows")
@@ -90,34 +83,33 @@ def route_lines(landing: DataFrame) -> DataFrame:
     A clean line's id shadows other lines only when it casts; its plain decimal
     text is what the other lines' raw id texts are compared with.
     """
-    flagged = with_unique_flag(landing).select(
-        "*",
-        is_incomplete().alias("incomplete"),
-        is_header().alias("header"),
-        is_well_formed().alias("well_formed"),
+    flagged = landing.select("*", is_incomplete().alias("incomplete"), is_header().alias("header"))
+    invalid = F.col("incomplete") | F.col("header")
+    # Clean lines come straight from the aggregate over ids: a line alone with its id is its group's minimum.
+    accepted = F.coalesce(~is_incomplete() & ~is_header() & is_well_formed(), F.lit(False))
+    ids = landing.where(F.col("order_id").isNotNull()).groupBy(BATCH, "order_id").agg(
+        F.count(F.lit(1)).alias("id_rows"), F.min(ROW).alias("own_row"), F.bool_and(accepted).alias("accepted")
     )
-    flagged = flagged.withColumn("invalid", F.col("incomplete") | F.col("header")).withColumn(
-        "clean", ~F.col("invalid") & F.col("well_formed") & F.col("unique_id")
+    # One entry for the clean line's own id text and one for the text that its typed id shadows.
+    no_row = F.lit(None).cast("long")
+    own = F.struct(F.col("order_id").alias("id_text"), F.col("own_row").alias("own"), no_row.alias("shadowing"))
+    typed = cast_int(F.col("order_id")).cast("string")
+    shadow = F.struct(typed.alias("id_text"), no_row.alias("own"), F.col("own_row").alias("shadowing"))
+    clean = (
+        ids.where((F.col("id_rows") == 1) & F.col("accepted"))
+        .select(BATCH, F.inline(F.array(own, shadow)))
+        .where(F.col("id_text").isNotNull())
+        .groupBy(BATCH, F.col("id_text").alias("order_id"))
+        .agg(F.max("own").alias("own"), F.min("shadowing").alias("shadowing"))
     )
-    clean_ids = (
-        flagged.where(F.col("clean"))
-        .select(F.col(BATCH).alias("_clean_batch"), ROW, cast_int(F.col("order_id")).cast("string").alias("_id_text"))
-        .where(F.col("_id_text").isNotNull())
-        .groupBy("_clean_batch", "_id_text")
-        .agg(F.min(ROW).alias("clean_row"))
-    )
-    joined = flagged.join(
-        clean_ids,
-        (F.col(BATCH) == F.col("_clean_batch")) & (F.col("order_id") == F.col("_id_text")),
-        "left",
-    ).drop("_clean_batch", "_id_text")
+    # Rejected lines stay out of the join, where blank lines and headers would all share one key.
+    joined = flagged.where(~invalid).join(clean, [BATCH, "order_id"], "left")
     route = (
-        F.when(F.col("invalid"), F.lit("invalid"))
-        .when(F.col("clean"), F.lit("clean"))
-        .when(F.col("clean_row").isNotNull(), F.lit("shadowed"))
+        F.when(F.col("own") == F.col(ROW), F.lit("clean"))
+        .when(F.col("shadowing").isNotNull(), F.lit("shadowed"))
         .otherwise(F.lit("repair"))
     )
-    out = joined.withColumn("route", route)
-    return out.withColumn("clean_row", F.when(F.col("route") == "shadowed", F.col("clean_row"))).drop(
-        "well_formed", "unique_id", "invalid", "clean"
-    )
+    valid = joined.select(*flagged.columns, route.alias("route"), "shadowing")
+    rejected = flagged.where(invalid).select("*", F.lit("invalid").alias("route"), no_row.alias("shadowing"))
+    out = valid.unionByName(rejected)
+    return out.withColumn("clean_row", F.when(F.col("route") == "shadowed", F.col("shadowing"))).drop("shadowing")

@@ -7,11 +7,14 @@ on the driver and no id is ever read as a path: '...C1' is not above '...C10'.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cube import restricted_cube
 from ledgerline.schemas import BATCH
+from ledgerline.session import materialize
 
 # Deepest walk below a node: levels run 4..0 in the calendar and 3..0 in places.
 MAX_DEPTH = 4
@@ -65,10 +68,6 @@ def location_members(requests: DataFrame, location_dim: DataFrame, closure: Data
     return member_rows(requests, location_dim, closure, roots_level=3, roots_need_grain=False)
 
 
-def _product_filter(df: DataFrame) -> Column:
-    return F.col("want_product").isNull() | (F.col("product_id") == F.col("want_product"))
-
-
 def slice_cells(
     requests: DataFrame,
     stored_cube: DataFrame,
@@ -81,67 +80,58 @@ def slice_cells(
     """Cells answering slice requests (request_id, time_node, location_node, want_product).
 
     No node: the stored cube. Time node only: cells of the cube of `sales`
-    whose day lies at or under it, from the four groupings that keep the day;
-    location node only likewise for streets. Both: cells whose day and street
-    lie strictly under both nodes, from the two groupings keeping both. Sales
-    are filtered before they are cubed. A product restriction keeps only cells
-    of that product. Output: load_id, request_id and the cube columns.
+    whose day lies at or under it; location node only: likewise for streets.
+    Both: cells whose day and street lie strictly under both nodes. A product
+    restriction keeps only cells of that product. Output: load_id, request_id
+    and the cube columns.
+
+    A cell lies in one day or one street, so its sum is the same for every
+    request. The wanted days and streets are cubed once for all requests, and
+    each request only picks its cells.
     """
     keys = [BATCH, "request_id"]
     cube_cols = ["product_id", "time_id", "location_id", "total_sales_sum"]
+    by_time, by_place = F.col("time_node").isNotNull(), F.col("location_node").isNotNull()
 
     # Pre-aggregate sales to cells once; sums of sums are the same sums.
     cells = sales.groupBy(BATCH, "product_id", "time_id", "location_id").agg(F.sum("total_sales").alias("total_sales"))
     # The stored cube's sum type, kept when cells are summed again.
     cells = cells.withColumn("total_sales", F.col("total_sales").cast(stored_cube.schema["total_sales_sum"].dataType))
 
-    def restrict(df: DataFrame, req: DataFrame) -> DataFrame:
-        return df.join(req.select(*keys, "want_product"), keys, "inner").where(_product_filter(df))
+    def days(of: Column, grain: int | None) -> DataFrame:
+        """Days that the requests `of` want: at or under their node (grain 0) or strictly under it (None)."""
+        req = requests.where(of).select(*keys, F.lit(grain).cast("int").alias("grain"), F.col("time_node").alias("node"))
+        found = time_members(req.distinct(), time_dim, time_closure).where("level = 0")
+        return found.select(*keys, F.col("node_id").alias("time_id"))
 
-    def sliced(rows: DataFrame, required: list[str]) -> DataFrame:
-        # want_product depends on request_id only, so grouping by it changes no cell.
-        cube = restricted_cube(rows, required, [*keys, "want_product"])
-        kept = cube.where(F.col("want_product").isNull() | F.col("product_id").isNotNull())
-        return kept.select(*keys, *cube_cols)
+    def streets(of: Column, grain: int | None) -> DataFrame:
+        req = requests.where(of).select(*keys, F.lit(grain).cast("int").alias("grain"), F.col("location_node").alias("node"))
+        found = location_members(req.distinct(), location_dim, location_closure).where("level = 0")
+        return found.select(*keys, F.col("node_id").alias("location_id"))
 
-    # No node: the stored cube, joined to the requests on the product when one is named.
-    plain = requests.where(F.col("time_node").isNull() & F.col("location_node").isNull())
-    with_product = stored_cube.join(
-        plain.where(F.col("want_product").isNotNull()).select(BATCH, "request_id", F.col("want_product").alias("product_id")),
-        [BATCH, "product_id"],
-        "inner",
-    )
-    any_product = stored_cube.join(plain.where(F.col("want_product").isNull()).select(BATCH, "request_id"), BATCH, "inner")
-    out = with_product.select(*keys, *cube_cols).unionByName(any_product.select(*keys, *cube_cols))
+    def picked(found: DataFrame, of: Column) -> DataFrame:
+        wanted = F.col("want_product").isNull() | (F.col("product_id") == F.col("want_product"))
+        return found.join(requests.where(of).select(*keys, "want_product"), keys).where(wanted).select(*keys, *cube_cols)
 
-    def members(kind_requests: DataFrame, node_col: str, grain: Column, dim: DataFrame, closure: DataFrame, roots: int, need: bool) -> DataFrame:
-        req = kind_requests.select(BATCH, "request_id", grain.alias("grain"), F.col(node_col).alias("node"))
-        return member_rows(req, dim, closure, roots, need).where(F.col("level") == 0)
+    only_days, only_streets = days(by_time & ~by_place, 0), streets(~by_time & by_place, 0)
+    both_days, both_streets = days(by_time & by_place, None), streets(by_time & by_place, None)
 
-    # Time node only: days at or under it (grain 0).
-    t_only = requests.where(F.col("time_node").isNotNull() & F.col("location_node").isNull())
-    t_members = members(t_only, "time_node", F.lit(0), time_dim, time_closure, 4, True).select(
-        *keys, F.col("node_id").alias("time_id")
-    )
-    t_rows = restrict(cells.join(t_members, [BATCH, "time_id"], "inner"), t_only)
-    out = out.unionByName(sliced(t_rows, ["time_id"]))
+    in_days = cells.join(only_days.unionByName(both_days), [BATCH, "time_id"], "left_semi")
+    day_cells = materialize(restricted_cube(in_days, ["time_id"], [BATCH]))
+    in_streets = cells.join(only_streets, [BATCH, "location_id"], "left_semi")
+    street_cells = restricted_cube(in_streets, ["location_id"], [BATCH])
 
-    # Location node only: streets at or under it.
-    l_only = requests.where(F.col("time_node").isNull() & F.col("location_node").isNotNull())
-    l_members = members(l_only, "location_node", F.lit(0), location_dim, location_closure, 3, False).select(
-        *keys, F.col("node_id").alias("location_id")
-    )
-    l_rows = restrict(cells.join(l_members, [BATCH, "location_id"], "inner"), l_only)
-    out = out.unionByName(sliced(l_rows, ["location_id"]))
-
-    # Both: days and streets strictly under the nodes (all descendants).
-    both = requests.where(F.col("time_node").isNotNull() & F.col("location_node").isNotNull())
-    null_grain = F.lit(None).cast("int")
-    bt = members(both, "time_node", null_grain, time_dim, time_closure, 4, True).select(*keys, F.col("node_id").alias("time_id"))
-    bl = members(both, "location_node", null_grain, location_dim, location_closure, 3, False).select(
-        *keys, F.col("node_id").alias("location_id")
-    )
-    b_rows = cells.join(bt, [BATCH, "time_id"], "inner").join(bl, [*keys, "location_id"], "inner")
-    b_rows = restrict(b_rows, both)
-    out = out.unionByName(sliced(b_rows, ["time_id", "location_id"]))
-    return out
+    # No node: the stored cube, joined to the requests on the product when one is named.
+    plain = requests.where(~by_time & ~by_place)
+    named = plain.where(F.col("want_product").isNotNull()).select(*keys, F.col("want_product").alias("product_id"))
+    unnamed = plain.where(F.col("want_product").isNull()).select(*keys)
+    parts = [
+        stored_cube.join(named, [BATCH, "product_id"]).select(*keys, *cube_cols),
+        stored_cube.join(unnamed, BATCH).select(*keys, *cube_cols),
+        picked(day_cells.join(only_days, [BATCH, "time_id"]), by_time & ~by_place),
+        picked(street_cells.join(only_streets, [BATCH, "location_id"]), ~by_time & by_place),
+        picked(
+            day_cells.join(both_days, [BATCH, "time_id"]).join(both_streets, [*keys, "location_id"]), by_time & by_place
+        ),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -40,7 +40,7 @@ class BatchRun:
 
     @cached_property
     def cleansed(self) -> cleansing.Cleansed:
-        return cleansing.cleanse(self.routed)
+        return cleansing.Cleansed(self.routed)
 
     @cached_property
     def candidates(self) -> DataFrame:

@@ -261,6 +261,12 @@ def next_key(spark: SparkSession, tables: str) -> DataFrame:
     return products.next_keys(single_run(spark, tables).product_dim)
 
 
+def list_location_dimension(spark: SparkSession, tables: str) -> DataFrame:
+    """The place dimension numbered 1..n, states first and streets last, by id within a level."""
+    dim = single_run(spark, tables).location_dim.select(*NODE_COLUMNS)
+    return numbering.number_rows(dim, [F.col("level").desc(), F.col("node_id")], name="position").select("position", *NODE_COLUMNS)
+
+
 def list_time_dimension(spark: SparkSession, tables: str) -> DataFrame:
     """The calendar dimension numbered 1..n by level descending, then label descending."""
     dim = single_run(spark, tables).time_dim.select(*NODE_COLUMNS)
@@ -299,6 +305,13 @@ def build_fact(spark: SparkSession, tables: str) -> DataFrame:
     return single_run(spark, tables).fact_reference_rows.select(*FACT_COLUMNS)
 
 
+def list_fact(spark: SparkSession, tables: str) -> DataFrame:
+    """The historical fact numbered 1..n by order id, then by its other columns, NULL totals last."""
+    order = [*FACT_COLUMNS[:-1], F.col("total_sales").asc_nulls_last()]
+    numbered = numbering.number_rows(build_fact(spark, tables), order, name="position")
+    return numbered.select("position", *FACT_COLUMNS)
+
+
 def build_fact_corrected(spark: SparkSession, tables: str) -> DataFrame:
     """The fact with one row per placed cleaned line; lines without a place are stored in the output folder."""
     run = single_run(spark, tables)
