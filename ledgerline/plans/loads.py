@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.numbering import number_rows, prior_max
@@ -196,17 +196,22 @@ def load_warehouse(spark: SparkSession, tables: str, folder: str | None = None)
     return wh.sales().select(BATCH, *WAREHOUSE_SALES)
 
 
+def loaded_warehouse(spark: SparkSession, tables: str) -> Warehouse:
+    """A warehouse in a new output folder with every upload call of the folder applied."""
+    wh = Warehouse(spark, output_folder(spark, "warehouse"))
+    wh.load(read_table(spark, tables, "order_lines"), read_table(spark, tables, "uploads"))
+    return wh
+
+
 def sales_added_per_load(spark: SparkSession, tables: str) -> DataFrame:
     """Per call: files, landing rows, accepted rows and the sales it added to the warehouse."""
-    order_lines = read_table(spark, tables, "order_lines")
-    uploads = read_table(spark, tables, "uploads")
-    wh = Warehouse(spark, output_folder(spark, "warehouse"))
-    run = wh.load(order_lines, uploads)
-    order = landing_src.load_order(uploads)
-    landing = run.landing.groupBy(BATCH).agg(F.count(F.lit(1)).alias("landing_rows"))
-    accepted = run.fact.groupBy(BATCH).agg(F.count(F.lit(1)).alias("accepted_rows"))
+    wh = loaded_warehouse(spark, tables)
+    stages = wh.reports().groupBy(BATCH).agg(
+        F.max(F.when(F.col("stage") == "landing", F.col("rows"))).alias("landing_rows"),
+        F.max(F.when(F.col("stage") == "fact", F.col("rows"))).alias("accepted_rows"),
+    )
     stored = wh.sales().groupBy(BATCH).agg(F.count(F.lit(1)).alias("stored_rows"))
-    out = order.join(landing, BATCH, "left").join(accepted, BATCH, "left").join(stored, BATCH, "left")
+    out = landing_src.load_order(read_table(spark, tables, "uploads")).join(stages, BATCH, "left").join(stored, BATCH, "left")
     return out.select(
         BATCH,
         "first_uploaded_at",
@@ -217,20 +222,62 @@ def sales_added_per_load(spark: SparkSession, tables: str) -> DataFrame:
 
 def refresh_cube(spark: SparkSession, tables: str) -> DataFrame:
     """The cube over every sale the warehouse holds, by product name, day and street name."""
-    order_lines = read_table(spark, tables, "order_lines")
-    uploads = read_table(spark, tables, "uploads")
-    wh = Warehouse(spark, output_folder(spark, "warehouse"))
-    wh.load(order_lines, uploads)
-    return wh.refresh_cube()
+    return loaded_warehouse(spark, tables).refresh_cube()
+
+
+def rollup_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """The warehouse's sales totalled for every product, calendar node and place node."""
+    return loaded_warehouse(spark, tables).rollup()
+
+
+def slice_warehouse(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored slice request answered from all sales the warehouse holds."""
+    return loaded_warehouse(spark, tables).slice(read_table(spark, tables, "slice_requests").where("kind = 'slice'"))
 
 
 def warehouse_dimensions(spark: SparkSession, tables: str) -> DataFrame:
     """The warehouse's product, location and time members after every call, ids stable across calls."""
-    order_lines = read_table(spark, tables, "order_lines")
-    uploads = read_table(spark, tables, "uploads")
-    wh = Warehouse(spark, output_folder(spark, "warehouse"))
-    wh.load(order_lines, uploads)
-    return wh.dimensions()
+    return loaded_warehouse(spark, tables).dimensions()
+
+
+def warehouse_product_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """The warehouse's price versions after every call, keys stable across calls."""
+    return loaded_warehouse(spark, tables).product_versions()
+
+
+def clashing_order_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored order ids with more than one address: ids given in cleansing that later calls bring as real ones."""
+    place = F.lower("location_name")
+    per_id = loaded_warehouse(spark, tables).sales().groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.countDistinct(BATCH).alias("loads"),
+        F.countDistinct(place).alias("locations"),
+        F.sum("total_sales").alias("total_sales_sum"),
+    )
+    return per_id.where("locations > 1")
+
+
+def reconcile_with_rebuild(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales per month and product in the warehouse next to a rebuild from all lines as one batch."""
+    month = F.concat(F.lit("MO"), F.substring("time_id", 2, 10)).alias("month_id")
+    kept = loaded_warehouse(spark, tables).sales().select(month, "product_name", "total_sales", F.lit(True).alias("stored"))
+    rebuilt = BatchRun(landing_src.single_batch(read_table(spark, tables, "order_lines"))).fact
+    both = kept.unionByName(rebuilt.select("month_id", "product_name", "total_sales", F.lit(False).alias("stored")))
+
+    def side(name: str, own: Column) -> list[Column]:
+        revenue = F.coalesce(F.sum(F.when(own, F.col("total_sales"))), F.lit(0)).cast("decimal(31,2)")
+        return [F.count(F.when(own, F.lit(1))).alias(f"{name}_sales"), revenue.alias(f"{name}_revenue")]
+
+    out = both.groupBy("month_id", "product_name").agg(*side("warehouse", F.col("stored")), *side("rebuilt", ~F.col("stored")))
+    return out.select(
+        "month_id",
+        "product_name",
+        "warehouse_sales",
+        "rebuilt_sales",
+        "warehouse_revenue",
+        "rebuilt_revenue",
+        (F.col("warehouse_revenue") - F.col("rebuilt_revenue")).cast("decimal(32,2)").alias("difference"),
+    )
 
 
 # The historical warehouse: batch-local ids, kept as the first load stored them.

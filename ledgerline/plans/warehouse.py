@@ -3,31 +3,34 @@
 Layout under the warehouse folder:
 
 * `sales/load_id=N/`: the sales call N added, by natural keys;
-* `products/`, `places/`, `days/`: dimension members with the call that
-  first brought them, and their ids, which never change once stored;
+* `versions/`, `places/`, `days/`: price versions of products, streets and
+  calendar nodes with the call that first brought them, and their ids, which
+  never change once stored;
 * `reports/load_id=N/`: the call's load report;
 * `cube/`: the cube over all stored sales, replaced on each refresh;
 * `loads/`: the manifest, one row per published call, written last.
 
-Readers only see calls listed in the manifest. Pending calls are loaded
-together in one plan: if the job stops before the manifest is written, a
-rerun recomputes them and overwrites their partitions, so a call is never
-half published and never stored twice.
+Readers only see calls listed in the manifest. Pending calls are loaded in
+groups, each by one plan and with its own manifest entry. If the job stops
+inside a group, a rerun recomputes that group and overwrites its partitions, so
+a call is never half published and never stored twice.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.keys import PRODUCT_ID_PREFIX, format_key
+from ledgerline.functions.keys import PRODUCT_ID_PREFIX, VERSION_KEY_PREFIX, format_key, key_number
 from ledgerline.operators.cube import cube_sums
-from ledgerline.operators.hierarchies import build_time_dimension
+from ledgerline.operators.hierarchies import ancestors, build_time_dimension
 from ledgerline.operators.numbering import number_rows
+from ledgerline.operators.slicing import slice_cells
 from ledgerline.plans.batch import BatchRun
-from ledgerline.schemas import BATCH
+from ledgerline.schemas import BATCH, ROW
+from ledgerline.session import materialize
 from ledgerline.sources import landing as landing_src
 from ledgerline.sources.outputs import path_exists
 
@@ -36,6 +39,14 @@ SALES_SCHEMA = (
     f"{BATCH} long, order_id int, product_name string, location_name string, time_id string, "
     "quantity_ordered int, total_sales decimal(21,2)"
 )
+VERSIONS_SCHEMA = (
+    f"{BATCH} long, product_key string, product_id string, product_name string, price_each decimal(10,2), "
+    "last_update_date timestamp_ntz"
+)
+REPORT_SCHEMA = f"{BATCH} long, stage string, rows long"
+
+# Calls published together. A job that stops repeats at most this many.
+CALLS_PER_GROUP = 32
 
 
 class Warehouse:
@@ -79,15 +90,17 @@ class Warehouse:
             .parquet(self._path(name))
         )
 
-    def load(self, order_lines: DataFrame, uploads: DataFrame) -> BatchRun:
-        """Publish every call of `uploads` not yet published; returns the run over those calls."""
+    def load(self, order_lines: DataFrame, uploads: DataFrame, calls_per_group: int = CALLS_PER_GROUP) -> None:
+        """Publish every call of `uploads` not yet published, `calls_per_group` at a time in apply order."""
         order = landing_src.load_order(uploads).select(BATCH, "apply_order")
-        pending = order.join(self.published().select(BATCH), BATCH, "left_anti")
-        calls = uploads.join(pending.select(BATCH), BATCH, "left_semi")
-        run = BatchRun(landing_src.upload_batches(order_lines, calls), batches=pending)
-        if pending.isEmpty():
-            return run
+        waiting = number_rows(order.join(self.published().select(BATCH), BATCH, "left_anti"), ["apply_order"], name="_n")
+        waiting = materialize(waiting)
+        for first in range(0, waiting.count(), calls_per_group):
+            group = waiting.where(F.col("_n").between(first + 1, first + calls_per_group)).drop("_n")
+            self._publish(order_lines, uploads.join(group.select(BATCH), BATCH, "left_semi"), group)
 
+    def _publish(self, order_lines: DataFrame, calls: DataFrame, pending: DataFrame) -> None:
+        run = BatchRun(landing_src.upload_batches(order_lines, calls), batches=pending)
         fact = run.fact
         # One row per natural key within a call: lowest quantity, then lowest total.
         keys = [BATCH, "order_id", "product_name", "location_name", "time_id"]
@@ -115,23 +128,38 @@ class Warehouse:
         self._write_partitions(calls.select("upload_id", BATCH), "uploads")
         # The manifest last: only now do readers see these calls.
         pending.write.mode("append").parquet(self._path("loads"))
-        return run
+
+    def _add_versions(self, run: BatchRun, pending: DataFrame) -> None:
+        """Append price versions by name and price; new names and versions are numbered after the stored ones."""
+        stored = self._stored_versions()
+
+        def top(key: str, prefix: str) -> int:
+            return stored.agg(F.max(key_number(F.col(key), prefix))).first()[0] or 0
+
+        found = run.product_dim.join(pending, BATCH).withColumn("_no", key_number(F.col("product_key"), VERSION_KEY_PREFIX))
+        firsts = found.groupBy("product_name", "price_each").agg(
+            F.min_by(F.struct(BATCH, "apply_order", "_no", "last_update_date"), "apply_order").alias("_f")
+        )
+        new = firsts.join(stored.select("product_name", "price_each"), ["product_name", "price_each"], "left_anti")
+        new = number_rows(new.select("product_name", "price_each", "_f.*"), ["apply_order", "_no"], name="_version")
+        names = stored.select("product_name", "product_id").distinct()
+        names_new = new.groupBy("product_name").agg(F.min("apply_order").alias("apply_order"))
+        names_new = names_new.join(names, "product_name", "left_anti")
+        names_new = number_rows(names_new, ["apply_order", "product_name"], name="_n").select(
+            "product_name", format_key(PRODUCT_ID_PREFIX, F.lit(top("product_id", PRODUCT_ID_PREFIX)) + F.col("_n")).alias("product_id")
+        )
+        version_key = format_key(VERSION_KEY_PREFIX, F.lit(top("product_key", VERSION_KEY_PREFIX)) + F.col("_version"))
+        self._write_partitions(
+            new.join(names.unionByName(names_new), "product_name").select(
+                BATCH, version_key.alias("product_key"), "product_id", "product_name", "price_each", "last_update_date"
+            ),
+            "versions",
+        )
 
     def _add_members(self, run: BatchRun, pending: DataFrame) -> None:
         """Append members not stored yet, numbering new ones after the stored ones."""
         visible = self.published().select(BATCH)
-        # Products by exact name.
-        names = run.fact.select(BATCH, "product_name").distinct().join(pending, BATCH)
-        first = names.groupBy("product_name").agg(F.min_by(F.struct(BATCH, "apply_order"), "apply_order").alias("_f"))
-        stored = self._read("products", f"{BATCH} long, product_id string, product_name string").join(visible, BATCH, "left_semi")
-        new = first.join(stored.select("product_name"), "product_name", "left_anti").select(
-            "product_name", F.col(f"_f.{BATCH}").alias(BATCH), F.col("_f.apply_order").alias("apply_order")
-        )
-        top = stored.agg(F.max(F.substring("product_id", len(PRODUCT_ID_PREFIX) + 1, 1 << 30).cast("long"))).first()[0] or 0
-        new = number_rows(new, ["apply_order", "product_name"], name="_n").select(
-            BATCH, format_key(PRODUCT_ID_PREFIX, F.lit(top) + F.col("_n")).alias("product_id"), "product_name"
-        )
-        self._write_partitions(new, "products")
+        self._add_versions(run, pending)
 
         # Places: city numbers within a state, street numbers within a state and city.
         schema = f"{BATCH} long, state_key string, zip_code string, city string, street string, city_no long, street_no long"
@@ -169,7 +197,7 @@ class Warehouse:
         )
 
         # Days: calendar nodes are natural ids already.
-        days = build_time_dimension(run.normalized.join(run.fact.select(BATCH, ROW_COL), [BATCH, ROW_COL], "left_semi"))
+        days = build_time_dimension(run.normalized.join(run.fact.select(BATCH, ROW), [BATCH, ROW], "left_semi"))
         days = days.join(pending, BATCH)
         stored_days = self._read("days", f"{BATCH} long, node_id string, node_label string, level int, parent_id string")
         stored_days = stored_days.join(visible, BATCH, "left_semi")
@@ -179,13 +207,36 @@ class Warehouse:
         new_days = day_first.join(stored_days.select("node_id"), "node_id", "left_anti")
         self._write_partitions(new_days.select(BATCH, "node_id", "node_label", "level", "parent_id"), "days")
 
+    def _stored_versions(self) -> DataFrame:
+        return self._read("versions", VERSIONS_SCHEMA).join(self.published().select(BATCH), BATCH, "left_semi")
+
+    def product_versions(self) -> DataFrame:
+        """Every price version; a product's last one is active, its first one is flagged 'I' and later ones 'U'."""
+        order = ["last_update_date", key_number(F.col("product_key"), VERSION_KEY_PREFIX)]
+        w = Window.partitionBy("product_id").orderBy(*order)
+        return self._stored_versions().select(
+            "product_key",
+            "product_id",
+            "product_name",
+            "price_each",
+            "last_update_date",
+            F.when(F.lead("product_key").over(w).isNull(), "Y").otherwise("N").alias("active_status"),
+            F.when(F.row_number().over(w) == 1, "I").otherwise("U").alias("action_flag"),
+            BATCH,
+        )
+
+    def reports(self) -> DataFrame:
+        """Rows per stage of every published call."""
+        return self._read("reports", REPORT_SCHEMA).join(self.published().select(BATCH), BATCH, "left_semi")
+
     def dimensions(self) -> DataFrame:
         """Products, place nodes and calendar nodes, with the call that first stored each."""
-        visible = self.published().select(BATCH)
-        products = self._read("products", f"{BATCH} long, product_id string, product_name string").join(visible, BATCH, "left_semi")
+        visible = self.published()
+        first_call = F.min_by(BATCH, "apply_order").alias(BATCH)
+        products = self._stored_versions().join(visible, BATCH).groupBy("product_id", "product_name").agg(first_call)
         places = self._read(
             "places", f"{BATCH} long, state_key string, zip_code string, city string, street string, city_no long, street_no long"
-        ).join(visible, BATCH, "left_semi")
+        ).join(visible, BATCH)
         days = self._read("days", f"{BATCH} long, node_id string, node_label string, level int, parent_id string").join(
             visible, BATCH, "left_semi"
         )
@@ -200,6 +251,7 @@ class Warehouse:
         )
         place_nodes = places.select(
             BATCH,
+            "apply_order",
             F.inline(
                 F.array(
                     node(s, s, 3, F.lit(None).cast("string")),
@@ -208,7 +260,7 @@ class Warehouse:
                     node(street_id, F.concat(t, F.lit(", "), city_label), 0, city_id),
                 )
             ),
-        ).groupBy("node_id", "node_label", "level", "parent_id").agg(F.min(BATCH).alias(BATCH))
+        ).groupBy("node_id", "node_label", "level", "parent_id").agg(first_call)
         cols = ["dimension", "member_id", "member_label", "level", "parent_id", BATCH]
         return (
             products.select(
@@ -249,5 +301,64 @@ class Warehouse:
         cube.write.mode("overwrite").parquet(self._path("cube"))
         return self._read("cube", "product_name string, time_id string, location_name string, total_sales_sum decimal(31,2)")
 
+    def _tree(self, dimension: str) -> DataFrame:
+        """Nodes of the stored 'time' or 'location' hierarchy, as one batch."""
+        nodes = self.dimensions().where(F.col("dimension") == dimension)
+        return materialize(
+            nodes.select(
+                F.lit(0).cast("long").alias(BATCH),
+                F.col("member_id").alias("node_id"),
+                F.col("member_label").alias("node_label"),
+                "level",
+                "parent_id",
+            )
+        )
+
+    def slice(self, requests: DataFrame) -> DataFrame:
+        """Cells of the cube over all stored sales that each request selects.
+
+        Requests hold request_id, time_node, location_node and product_id, the
+        ids being those of `dimensions`; unknown ids select nothing.
+        """
+        days, places = self._tree("time"), self._tree("location")
+        streets = places.where("level = 0").select(F.col("node_id").alias("location_id"), F.col("node_label").alias("location_name"))
+        products = materialize(self._stored_versions().select("product_id", "product_name").distinct())
+        sums = self.sales().groupBy("product_name", "time_id", "location_name").agg(F.sum("total_sales").alias("total_sales"))
+        cells = sums.join(products, "product_name").join(streets, "location_name").withColumn(BATCH, F.lit(0).cast("long"))
+        cells = materialize(cells.withColumn("total_sales", F.col("total_sales").cast("decimal(21,2)")))
+        wanted = requests.select(
+            F.lit(0).cast("long").alias(BATCH), "request_id", "time_node", "location_node", F.col("product_id").alias("want_product")
+        )
+        every = self.spark.range(1).select(F.lit(0).cast("long").alias(BATCH))
+        found = slice_cells(wanted, cube_sums(cells, every), cells, days, ancestors(days), places, ancestors(places))
+        named = found.join(products, "product_id", "left").join(streets, "location_id", "left")
+        return named.select("request_id", "product_name", "time_id", "location_name", "total_sales_sum")
+
+    def rollup(self) -> DataFrame:
+        """Sales and their sum for every product, calendar node and place node, NULL meaning all.
 
-ROW_COL = "batch_row"
+        Rows are summed to cells of product, day and street first; each
+        hierarchy then expands only what the one before has left.
+        """
+        days, places = self._tree("time"), self._tree("location")
+        label = places.select("node_id", F.col("node_label").alias("_label"))
+        above = ancestors(places).select(F.col("node_id"), "ancestor_id").join(label, "node_id").drop("node_id")
+        above = above.join(label.select(F.col("node_id").alias("ancestor_id"), F.col("_label").alias("_up")), "ancestor_id")
+        steps = {
+            "time_id": ancestors(days).select(F.col("node_id").alias("time_id"), F.col("ancestor_id").alias("_up")),
+            "location_name": above.select(F.col("_label").alias("location_name"), "_up"),
+        }
+        dims = ["product_name", "time_id", "location_name"]
+        totals = [F.sum("sales").alias("sales"), F.sum("total_sales_sum").cast("decimal(31,2)").alias("total_sales_sum")]
+        cells = self.sales().groupBy(*dims).agg(F.count(F.lit(1)).alias("sales"), F.sum("total_sales").alias("total_sales_sum"))
+        cells = materialize(cells)
+        rolled = cells
+        for column, step in steps.items():
+            up = rolled.join(step, column).withColumn(column, F.col("_up")).drop("_up")
+            everything = rolled.withColumn(column, F.lit(None).cast("string"))
+            rolled = up.unionByName(everything).groupBy(*dims).agg(*totals)
+        products = rolled.withColumn("product_name", F.explode(F.array("product_name", F.lit(None).cast("string"))))
+        some = products.groupBy(*dims).agg(*totals).where(F.coalesce(*dims).isNotNull())
+        # The grand total has a row of its own, as it exists without sales too.
+        grand = cells.agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"), totals[1])
+        return some.unionByName(grand.select(*[F.lit(None).cast("string").alias(d) for d in dims], "sales", "total_sales_sum"))

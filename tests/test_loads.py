@@ -90,6 +90,57 @@ def test_dedupe_stream_survives_restart(spark):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
 
 
+def test_groups_of_calls_store_the_same_versions_slices_and_totals(spark):
+    lines, uploads = _tables(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.load(lines, uploads, calls_per_group=1)
+    versions = {(r.product_name, str(r.price_each)): r for r in wh.product_versions().collect()}
+    assert {k: (r.product_key, r.product_id, r.active_status, r.action_flag, r.load_id) for k, r in versions.items()} == {
+        ("Cable", "11.95"): ("PK_0001", "PID_0001", "N", "I", 1),
+        ("Cable", "12.50"): ("PK_0002", "PID_0001", "Y", "U", 1),
+        ("Phone", "600.00"): ("PK_0003", "PID_0002", "Y", "I", 1),
+        ("Adapter", "5.00"): ("PK_0004", "PID_0003", "Y", "I", 2),
+    }
+    requests = spark.createDataFrame(
+        [(1, None, None, None), (2, "MO2019020308", None, None), (3, None, "MA", "PID_0003"), (4, "Y2019", "MA", None)],
+        "request_id long, time_node string, location_node string, product_id string",
+    )
+    cells = wh.slice(requests).collect()
+    cube = [tuple(r) for r in wh.refresh_cube().collect()]
+    assert sorted(map(str, cube)) == sorted(str(tuple(r)[1:]) for r in cells if r.request_id == 1)
+    assert {r.product_name for r in cells if r.request_id == 2} == {"Adapter", None}
+    assert {(r.product_name, r.location_name) for r in cells if r.request_id == 3} == {("Adapter", "7 Bay St, Boston, MA 02215")}
+    both = [tuple(r)[1:] for r in cells if r.request_id == 4]
+    assert sorted(map(str, both)) == sorted(str(r) for r in cube if r[1] and r[2] and ", MA " in r[2])
+    totals = {tuple(r)[:3]: (r.sales, str(r.total_sales_sum)) for r in wh.rollup().collect()}
+    assert totals[None, None, None] == (7, "1290.85")
+    assert totals["Adapter", "Y2019", "MA"] == (1, "5.00")
+    assert totals[None, None, "MA"][0] + totals[None, None, "TX"][0] == 7
+
+
+def test_interleaved_uploads_are_loaded_once_or_listed(spark):
+    # Invented uploads: the second file of call 1 arrives after call 2 began, a third one days later.
+    lines, _ = _tables(spark)
+    rows = [
+        (1, 1, 1, "sales_2019_02_test.csv", dt.datetime(2019, 3, 1, 8)),
+        (2, 2, 1, "sales_2019_02_test.csv", dt.datetime(2019, 3, 1, 9)),
+        (3, 1, 2, "sales_2019_08_test.csv", dt.datetime(2019, 3, 1, 10)),
+        (4, 3, 1, "sales_2019_08_test.csv", dt.datetime(2019, 3, 9)),
+        (5, 1, 3, "sales_2019_08_test.csv", dt.datetime(2019, 3, 10)),
+    ]
+    schema = "upload_id long, load_id long, file_pos int, file_name string, uploaded_at timestamp_ntz"
+    folder, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="stream-")
+    for at, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder + "/uploads.parquet")
+        if at >= 2:
+            stream = streams.file_stream(spark, folder, "uploads")
+            streams.load_uploads_stream(lines, stream, out, ended=False)
+    wh = Warehouse(spark, out + "/warehouse")
+    assert {r.load_id for r in wh.published().collect()} == {1, 2}
+    assert {r.load_id for r in wh.sales().where("product_name = 'Adapter'").collect()} == {1}
+    assert [r.upload_id for r in wh.late_uploads(spark.createDataFrame(rows, schema)).collect()] == [5]
+
+
 def test_load_that_accepts_nothing_leaves_a_readable_warehouse(spark):
     lines, uploads = _tables(spark)
     blank = lines.select(*[F.lit(None).cast(t).alias(c) if c in TEXT_FIELDS else F.col(c) for c, t in lines.dtypes])
