@@ -133,21 +133,21 @@ class Cleansed:
         self.groups = duplicate_groups(self.repair)
 
     @cached_property
-    def _sized(self) -> DataFrame:
+    def sized(self) -> DataFrame:
         """Stored once: kept copies, second copies and the working set all read it."""
         return materialize(first_copies(self.repair, self.groups))
 
     @cached_property
     def kept(self) -> DataFrame:
-        return keep_one_duplicate(self._sized)
+        return keep_one_duplicate(self.sized)
 
     @cached_property
     def second_copies(self) -> DataFrame:
-        return quarantine_duplicates(self._sized)
+        return quarantine_duplicates(self.sized)
 
     @cached_property
     def working(self) -> DataFrame:
-        return drop_duplicate_groups(self._sized)
+        return drop_duplicate_groups(self.sized)
 
     @cached_property
     def _settled(self) -> tuple[DataFrame, DataFrame]:

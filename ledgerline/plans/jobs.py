@@ -484,6 +484,12 @@ def order_line_counts(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.order_line_counts(run.cleaned, run.cleansed.rekeyed).select("lines_per_order", "orders", "lines")
 
 
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """How often two products are bought in one order, by the order ids customers had."""
+    pairs = analytics.products_bought_together(single_run(spark, tables).cleaned)
+    return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b")
+
+
 def approx_distinct_addresses_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """Lines and estimated distinct purchase addresses per month."""
     return analytics.approx_distinct_addresses_by_month(single_run(spark, tables).cleaned).select(

@@ -8,6 +8,7 @@ order of their earliest uploaded_at, ties by load_id.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,39 +86,39 @@ REPORT_STAGES = [
 ]
 
 
-def report(run: BatchRun) -> DataFrame:
-    """Rows per load_id and stage, every stage listed even when 0."""
+def line_stages(run: BatchRun) -> DataFrame:
+    """Which lines reached which stage: load_id, line position, stage, and `rows` to sum (-1 takes a line off)."""
 
-    def counted(df: DataFrame, stage) -> DataFrame:
-        return df.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", stage)
+    def at(df: DataFrame, stage: Column, rows: int = 1) -> DataFrame:
+        return df.select(BATCH, ROW, stage.alias("stage"), F.lit(rows).alias("rows"))
 
-    routes = run.routed.groupBy(BATCH, "route").agg(F.count(F.lit(1)).alias("rows"))
-    routes = routes.where(F.col("route") != "invalid").select(
-        BATCH, F.concat(F.col("route"), F.when(F.col("route") != "shadowed", F.lit("_route")).otherwise(F.lit(""))).alias("stage"), "rows"
-    )
-    reasons = run.quarantine.groupBy(BATCH, "reason").agg(F.count(F.lit(1)).alias("rows")).select(
-        BATCH, F.concat(F.lit("invalid_"), F.col("reason")).alias("stage"), "rows"
-    )
-    dropped = run.cleansed.groups.where(F.col("copies") > 2).groupBy(BATCH).agg(
-        F.sum(F.col("copies") - 2).alias("rows")
-    ).withColumn("stage", F.lit("duplicate_dropped"))
+    route = F.when(F.col("route") == "shadowed", F.col("route")).otherwise(F.concat("route", F.lit("_route")))
     parts = [
-        counted(run.landing, F.lit("landing")),
-        routes,
-        reasons,
-        dropped,
-        counted(run.cleansed.rekeyed, F.lit("rekeyed")),
-        counted(run.cleaned, F.lit("cleaned")),
-        counted(run.fact, F.lit("fact")),
-        counted(run.cube, F.lit("cube")),
+        at(run.landing, F.lit("landing")),
+        at(run.routed.where(F.col("route") != "invalid"), route),
+        at(run.quarantine, F.concat(F.lit("invalid_"), "reason")),
+        # Of equal repair lines, all but the first two are dropped.
+        at(run.cleansed.repair, F.lit("duplicate_dropped")),
+        at(run.cleansed.sized, F.lit("duplicate_dropped"), -1),
+        at(run.cleansed.rekeyed, F.lit("rekeyed")),
+        at(run.cleaned, F.lit("cleaned")),
+        at(run.fact, F.lit("fact")),
     ]
-    counts = parts[0].select(BATCH, "stage", "rows")
-    for p in parts[1:]:
-        counts = counts.unionByName(p.select(BATCH, "stage", "rows"))
-    grid = run.batches.select(BATCH, F.explode(F.array(*[F.lit(s) for s in REPORT_STAGES])).alias("stage"))
-    return grid.join(counts, [BATCH, "stage"], "left").select(
-        BATCH, "stage", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
-    )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def every_stage(keys: DataFrame, counts: DataFrame, stages: list[str]) -> DataFrame:
+    """`counts` with a row for each of `keys` and each stage, 0 where nothing was counted."""
+    grid = keys.withColumn("stage", F.explode(F.array(*map(F.lit, stages))))
+    on = grid.columns
+    return grid.join(counts, on, "left").select(*on, F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+
+
+def report(run: BatchRun) -> DataFrame:
+    """Rows per load_id and stage, every stage listed even when 0."""
+    lines = line_stages(run).groupBy(BATCH, "stage").agg(F.sum("rows").alias("rows"))
+    cells = run.cube.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit("cube"))
+    return every_stage(run.batches, lines.unionByName(cells), REPORT_STAGES)
 
 
 def load_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,6 +126,24 @@ def load_report(spark: SparkSession, tables: str) -> DataFrame:
     return report(upload_run(spark, tables))
 
 
+def report_by_file(run: BatchRun, uploads: DataFrame) -> DataFrame:
+    """Rows per load_id, file and stage; each line is judged within its whole call.
+
+    A file named twice in a call has one row per stage, and its lines count twice.
+    """
+    files = uploads.select(F.col(BATCH).cast("long").alias(BATCH), "file_pos", "file_name").distinct()
+    position = landing_src.file_position(F.col(ROW)).alias("file_pos")
+    counts = line_stages(run).groupBy(BATCH, position, "stage").agg(F.sum("rows").alias("rows"))
+    counts = counts.join(files, [BATCH, "file_pos"]).groupBy(BATCH, "file_name", "stage").agg(F.sum("rows").alias("rows"))
+    return every_stage(files.select(BATCH, "file_name").distinct(), counts, [s for s in REPORT_STAGES if s != "cube"])
+
+
+def load_report_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    """The load report per export file, to find the shops whose files carry the dirt."""
+    uploads = read_table(spark, tables, "uploads")
+    return report_by_file(upload_run(spark, tables, uploads), uploads)
+
+
 def strict_checks(run: BatchRun) -> DataFrame:
     """Per call: what would make the all-or-nothing load reject it."""
     uncastable = run.quarantine.where(F.col("reason") == "uncastable").groupBy(BATCH).agg(

@@ -19,6 +19,11 @@ def line_position(file_pos: Column, line_no: Column) -> Column:
     return file_pos.cast("long") * F.lit(1 << _FILE_SHIFT) + line_no.cast("long")
 
 
+def file_position(position: Column) -> Column:
+    """The position of a line's file in its call, from the line's position in the batch."""
+    return F.shiftright(position, _FILE_SHIFT).cast("int")
+
+
 def single_batch(order_lines: DataFrame, load_id: int = 0) -> DataFrame:
     """All order lines as one batch, in line_id order."""
     return order_lines.select(

@@ -6,9 +6,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import BATCH_A, make_lines
+from ledgerline.operators.analytics import products_bought_together
 from ledgerline.plans.batch import BatchRun
+from ledgerline.plans.loads import report, report_by_file
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import TEXT_FIELDS
+from ledgerline.sources import landing
 from ledgerline.sources.csv import read_sales_csv, split_malformed
 from ledgerline.streaming import streams
 
@@ -178,3 +181,33 @@ def test_csv_exports_load_twice_in_one_session(spark, tmp_path):
         assert [(r.line_no, r.malformed_line) for r in malformed.collect()] == [(4, "1,A,1,1.00,01/01/19 10:00")]
         fact = BatchRun(lines).fact.collect()
         assert ("1", "23.90") in {(str(r.order_id), str(r.total_sales)) for r in fact}
+
+
+def test_report_by_file_adds_up_to_the_load_report(spark):
+    # The second file repeats a line that the first one holds three times.
+    first, second = "sales_2019_02_test.csv", "sales_2019_08_test.csv"
+    lines = make_lines(spark, BATCH_A, first).unionByName(
+        make_lines(spark, [*BATCH_B, BATCH_A[4]], second).withColumn("line_id", F.col("line_id") + 100)
+    )
+    uploads = spark.createDataFrame(
+        [(1, 1, first), (1, 2, second), (2, 1, second), (2, 2, second), (3, 1, "sales_none_test.csv")],
+        "load_id long, file_pos int, file_name string",
+    )
+    run = BatchRun(landing.upload_batches(lines, uploads), batches=uploads)
+    rows = {(r.load_id, r.file_name, r.stage): r.rows for r in report_by_file(run, uploads).collect()}
+    assert len(rows) == 4 * 13
+    found = {s: (rows[1, first, s], rows[1, second, s]) for s in ("landing", "invalid_incomplete", "invalid_header", "invalid_duplicate")}
+    assert found == {"landing": (10, 2), "invalid_incomplete": (1, 0), "invalid_header": (1, 0), "invalid_duplicate": (1, 0)}
+    assert [(rows[1, first, s], rows[1, second, s]) for s in ("duplicate_dropped", "rekeyed", "cleaned", "fact")] == [(1, 1), (2, 0), (6, 1), (6, 1)]
+    assert rows[2, second, "landing"] == 4
+    assert {rows[k] for k in rows if k[0] == 3} == {0}
+    whole = {(r.load_id, r.stage): r.rows for r in report(run).collect()}
+    for (load, stage), n in whole.items():
+        assert stage == "cube" or n == sum(v for (i, _, s), v in rows.items() if (i, s) == (load, stage))
+
+
+def test_products_bought_together_use_the_ids_of_customers(spark):
+    # Order 103 holds both products; its lines get new ids when they are cleansed.
+    run = BatchRun(landing.single_batch(make_lines(spark, BATCH_A)))
+    pairs = products_bought_together(run.cleaned).select("product_a", "product_b", "orders", "orders_a", "orders_b")
+    assert [tuple(r) for r in pairs.collect()] == [("Cable", "Phone", 1, 4, 2)]
