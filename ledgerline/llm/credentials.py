@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from ledgerline.llm.texts import column_function
+from ledgerline.llm.words import WORDS
 
 # Assigned values, access keys and hexadecimal keys, with the length a match (for the first, its value) needs.
 # The lookahead names the letters that a keyword starts with, so that most places are passed quickly.
@@ -45,7 +46,8 @@ COMMON_WORDS = (
     "friday sunday company server system database secure service account private public local host dev prod stage"
 ).split()
 WORD_COST = {word: math.log10(i + 2) for i, word in enumerate(COMMON_WORDS)}
-OTHER_WORD = 4.5  # a word from a large dictionary
+OTHER_WORD = 4.5  # any other word of the dictionary
+LONGEST_WORD = max(map(len, WORDS))
 
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "qwertzuiop", "azertyuiop")
 
@@ -93,13 +95,14 @@ def guess_cost(value: str) -> float:
         pieces.setdefault(end, []).append((start, cost))
 
     for m in _WORD.finditer(value):
-        word = m[0].lower()
-        case = 0.0 if m[0] == word else 0.3 if m[0] in (word.upper(), word.capitalize()) else 0.3 * len(word)
-        offer(m.start(), m.end(), OTHER_WORD + case + 0.3 * max(0, len(word) - 12))
-        for i in range(len(word)):
-            for j in range(i + 2, min(len(word), i + 12) + 1):
-                if word[i:j] in WORD_COST:
-                    offer(m.start() + i, m.start() + j, WORD_COST[word[i:j]] + case)
+        # Only known words are cheap; all other letters cost as much as trying them out.
+        for i in range(len(m[0])):
+            for j in range(i + 2, min(len(m[0]), i + LONGEST_WORD) + 1):
+                part = m[0][i:j]
+                word = part.lower()
+                if word in WORD_COST or word in WORDS:
+                    case = 0.0 if part == word else 0.3 if part in (word.upper(), word.capitalize()) else 0.3 * len(word)
+                    offer(m.start() + i, m.start() + j, WORD_COST.get(word, OTHER_WORD) + case)
     for m in _DATE.finditer(value):
         offer(m.start(), m.end(1), math.log10(366 * 100) if m.end(1) - m.start() > 4 else 2.0)
     for m in _REPEAT.finditer(value):
