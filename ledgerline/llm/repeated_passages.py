@@ -6,6 +6,10 @@ smallest hash among those they hold, so equal strings always meet. Neighbouring
 strings with one anchor travel as one fragment. Inside a group, strings are told
 apart as a suffix array is built: q-gram buckets are refined by sorting on the
 buckets of later offsets, and the refined buckets serve the next refinement.
+
+A passage that very many documents hold fills a group with its surroundings.
+Such a group is split by documents: each part settles the strings it holds twice,
+and the first holders that the parts found then meet by the hash of their string.
 """
 
 from __future__ import annotations
@@ -30,6 +34,10 @@ MARGIN = (SPAN - GRAM) // 2
 SLICE_BYTES = 4 << 20
 FRAGMENT_BYTES = 4 << 20
 GROUP_BYTES = 8 << 20
+# Fragments take about four times the room of their texts. Groups of twice that are split into parts of about that size.
+PART_BYTES = 4 * FRAGMENT_BYTES
+# Bytes of text from which group sizes are estimated; the estimate decides on the split only, never on what is removed.
+SAMPLE_BYTES = 32 << 20
 
 _CODEC = "zstd"
 _LEVEL = 3
@@ -136,16 +144,20 @@ def already_held(data: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, docum
     refined = np.unique(_mix(grams[both]) + grams[both + 16] * _ODD, return_inverse=True)[1].astype(np.uint64)
     strings = _spread(np.cumsum(own + SPAN - 32) - (own + SPAN - 32), own)
     final = refined[strings] << np.uint64(32) | refined[strings + SPAN - 32]
-    holder = np.repeat(documents[shared], own)
-    order = np.argsort(final, kind="stable")
-    heads = np.flatnonzero(np.concatenate(([True], np.diff(final[order]) != 0)))
-    first = np.minimum.reduceat(holder[order], heads)
-    found = np.empty(len(final), bool)
-    found[order] = holder[order] > np.repeat(first, np.diff(np.append(heads, len(order))))
-    held[_spread((np.cumsum(sizes) - sizes)[shared], own)] = found
+    held[_spread((np.cumsum(sizes) - sizes)[shared], own)] = _held_before(final, np.repeat(documents[shared], own))
     return held
 
 
+def _held_before(strings: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """For each string, given as a number, whether a document with a smaller id holds it too."""
+    order = np.argsort(strings, kind="stable")
+    heads = np.flatnonzero(np.concatenate(([True], np.diff(strings[order]) != 0)))
+    first = np.minimum.reduceat(documents[order], heads)
+    found = np.empty(len(strings), bool)
+    found[order] = documents[order] > np.repeat(first, np.diff(np.append(heads, len(order))))
+    return found
+
+
 def covered(documents: np.ndarray, starts: np.ndarray, sizes: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, ...]:
     """Byte ranges that held strings cover, as documents, starts and lengths, joined within each fragment."""
     position = _spread(starts, sizes)[held]
@@ -182,9 +194,10 @@ def remove_held_passages(documents: DataFrame) -> DataFrame:
         return pa.record_batch({"part": pa.array(parts, pa.int64()), "packed": pa.array(values, pa.binary())})
 
     def ranges(found: tuple[np.ndarray, ...]) -> list[tuple[int, bytes]]:
-        return [(part, pack(*columns)) for part, columns in by_part(part_of(found[0]), *found)]
+        # Numbers below zero stand for parts of the texts, others for groups of strings.
+        return [(-1 - part, pack(*columns)) for part, columns in by_part(part_of(found[0]), *found)]
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterable[pa.RecordBatch], crowded: dict[int, tuple[int, int]]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch["doc_id"].is_valid()).sort_by("doc_id")
             for i, j in slices(pc.binary_length(batch["text"]).to_pylist(), SLICE_BYTES):
@@ -202,24 +215,58 @@ def remove_held_passages(documents: DataFrame) -> DataFrame:
                 if again.any():
                     every = np.ones(sizes[again].sum(), bool)
                     own = covered(ids[text[again]], place[again], sizes[again], every)
-                    rows += [(-1 - part, packed) for part, packed in ranges(own)]
+                    rows += ranges(own)
                 keep = np.flatnonzero(~again)
                 for part, (at,) in by_part((hashed[keep] % np.uint64(fragment_parts)).astype(np.int64), keep):
                     own = data[_spread(starts[at], sizes[at] + SPAN - 1)]
                     delta = np.diff(ids[text[at]], prepend=0)
+                    if part in crowded:
+                        first, count = crowded[part]
+                        part = first + int(_mix(ids[:1].astype(np.uint64) * _ODD)[0] % np.uint64(count))
                     rows.append((part, pack(own, delta, place[at].astype(np.int32), sizes[at].astype(np.uint8), anchors[at].astype(np.uint8))))
                 yield emit(rows)
 
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in cut(batches, {}):
+            sizes = [int.from_bytes(value[:8], "little") for value in batch["packed"].to_pylist()]
+            yield pa.record_batch({"part": batch["part"], "size": pa.array(sizes, pa.int64())})
+
+    def find_crowded() -> dict[int, tuple[int, int]]:
+        """For each group to split, the number of its first part and how many parts it gets."""
+        share = max(1, total // SAMPLE_BYTES)
+        sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).mapInArrow(measure, "part long, size long")
+        sizes = sample.where("part >= 0").groupBy("part").agg((F.sum("size") * share).alias("size"))
+        found, free = {}, fragment_parts
+        for part, size in sizes.where(F.col("size") > 2 * PART_BYTES).collect():
+            found[part] = free, -(-size // PART_BYTES)
+            free += found[part][1]
+        return found
+
     def refine(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
         if part < 0:  # ranges that are settled already
-            return pa.table({"part": pa.array([-1 - part] * len(table), pa.int64()), "packed": table["packed"]})
+            return table
         data, deltas, places, sizes, anchors = zip(*map(unpack, table["packed"].to_pylist()), strict=True)
         ids = np.concatenate([np.cumsum(d) for d in deltas])
         places, sizes, anchors = (np.concatenate(c).astype(np.int64) for c in (places, sizes, anchors))
         data = np.concatenate(data)
         held = already_held(data, sizes, anchors, ids)
-        return pa.Table.from_batches([emit(ranges(covered(ids, places, sizes, held)))])
+        rows = ranges(covered(ids, places, sizes, held))
+        if part >= fragment_parts:  # other parts of the group may hold the remaining strings
+            first, count = next((f, n) for f, n in crowded.values() if f <= part < f + n)
+            lengths = sizes + SPAN - 1
+            strings = _hashes(data, _spread(np.cumsum(lengths) - lengths, sizes)[~held])
+            group = first + (strings % np.uint64(count)).astype(np.int64)
+            open_strings = strings, np.repeat(ids, sizes)[~held], _spread(places, sizes)[~held].astype(np.int32)
+            rows += [(number, pack(*columns)) for number, columns in by_part(group, *open_strings)]
+        return pa.Table.from_batches([emit(rows)])
+
+    def settle(key: tuple, table: pa.Table) -> pa.Table:
+        if key[0].as_py() < 0:
+            return table
+        strings, ids, places = map(np.concatenate, zip(*map(unpack, table["packed"].to_pylist()), strict=True))
+        held = _held_before(strings, ids)
+        return pa.Table.from_batches([emit(ranges(covered(ids, places, np.ones(len(ids), np.int64), held)))])
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,7 +277,7 @@ def remove_held_passages(documents: DataFrame) -> DataFrame:
             rows = []
             for number, (at,) in by_part(part, np.arange(len(batch))):
                 own = batch.take(pa.array(at))
-                rows.append((number, pack(own["doc_id"].to_pylist(), own["text"].to_pylist())))
+                rows.append((-1 - number, pack(own["doc_id"].to_pylist(), own["text"].to_pylist())))
             yield emit(rows)
 
     def clean(key: tuple, texts: pa.Table, found: pa.Table) -> pa.Table:
@@ -251,12 +298,23 @@ def remove_held_passages(documents: DataFrame) -> DataFrame:
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_bytes": sizes, "removed": pa.array(removed, spans), "kept": pa.array(kept, pa.binary())})
 
     packed = "part long, packed binary"
-    found = rows.mapInArrow(cut, packed).groupBy("part").applyInArrow(refine, packed)
+    crowded = find_crowded()
+    found = rows.mapInArrow(lambda batches: cut(batches, crowded), packed).groupBy("part").applyInArrow(refine, packed)
+    if crowded:
+        found = found.groupBy("part").applyInArrow(settle, packed)
     texts = rows.mapInArrow(gather, packed)
     schema = "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     return texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(clean, schema)
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the SPAN bytes from each start on."""
+    words, hashed = _view_words(data), np.zeros(len(starts), np.uint64)
+    for offset in (*range(0, SPAN - 8, 8), SPAN - 8):
+        hashed = _mix(hashed * _ODD + words[starts + offset])
+    return hashed
+
+
 def _repeats(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which fragments equal one of a document with a smaller id; fragments come by ascending id."""
     words, last = _view_words(data), lengths - 8
