@@ -10,6 +10,7 @@ No step returns the pairs of a group, only a tree that connects its members.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,15 +23,14 @@ from ledgerline.llm.components import component_roots
 from ledgerline.llm.texts import SLICE_CHARS, code_points, column_function, runs, slices
 from ledgerline.session import materialize
 
-# 64 permutations give 128 values in 32 bands of 4. A pair of similarity 0.8 shares
-# no band with a probability of 5e-8.
+# 64 permutations give 128 values. For a similarity of 0.8 they form 32 bands of 4.
 PERMUTATIONS = 64
-BAND_PERMUTATIONS = 2
-BANDS = PERMUTATIONS // BAND_PERMUTATIONS
-# Two bits of each value make a sketch of 256 bits. Documents that agree in fewer
-# than 91 of 128 values by their sketches are taken as dissimilar: for a pair of
-# similarity 0.8 that lies over four standard deviations below the mean.
-SKETCH_AGREES = 91
+# Bands are as long as they can be while a pair at the limit shares none with at most this probability.
+MISSED = 1e-7
+# Two bits of each value make a sketch of 256 bits. Documents whose sketches agree in
+# fewer values than this many standard deviations below the mean of a pair at the
+# limit are taken as dissimilar.
+DEVIATIONS = 4.4
 # Shingle hashes keep 44 bits, as 20 bits number the texts of a slice.
 TEXT_BITS = 20
 # Members of a group are compared in blocks of this size.
@@ -49,6 +49,18 @@ class Similarity:
     words: int = 5
     percent: int = 80
 
+    def band_values(self) -> int:
+        """How many signature values make a band."""
+        for values in (4, 2, 1):
+            if (1 - (self.percent / 100) ** values) ** (2 * PERMUTATIONS // values) <= MISSED:
+                return values
+        raise ValueError(f"signatures are too short to find all pairs with a similarity of {self.percent} percent")
+
+    def sketch_agrees(self) -> int:
+        """In how many values the sketches of near duplicates agree at least; unequal values do so by chance in a quarter."""
+        share = 0.25 + 0.75 * self.percent / 100
+        return math.floor(2 * PERMUTATIONS * share - DEVIATIONS * math.sqrt(2 * PERMUTATIONS * share * (1 - share)))
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ x >> np.uint64(31)) * np.uint64(0x7FB5D329728EA185)
@@ -94,7 +106,7 @@ def shingles(texts: list[str], words: int) -> tuple[np.ndarray, np.ndarray]:
 SIGNATURE = "struct<n:long,set_a:long,set_b:long,bands:array<long>,sketch:binary>"
 
 
-def signatures(texts: list[str | None], words: int) -> pa.Array:
+def signatures(texts: list[str | None], words: int, band_values: int) -> pa.Array:
     """For every text its number of shingles, two hashes of the whole set, band keys and sketch."""
     values, counts = shingles([t or "" for t in texts], words)
     values = _mix(values)
@@ -106,16 +118,17 @@ def signatures(texts: list[str | None], words: int) -> pa.Array:
             permuted = values * _MULTIPLY[i] + _ADD[i]
             found[:, 2 * i] = np.minimum.reduceat(permuted, starts)
             found[:, 2 * i + 1] = np.maximum.reduceat(permuted, starts)
-    bands = np.zeros((len(some), BANDS), np.uint64)
-    for i in range(2 * BAND_PERMUTATIONS):
-        bands = _mix(bands + found[:, i :: 2 * BAND_PERMUTATIONS] + np.uint64(i))
-    bands += np.arange(BANDS, dtype=np.uint64)
+    n_bands = 2 * PERMUTATIONS // band_values
+    bands = np.zeros((len(some), n_bands), np.uint64)
+    for i in range(band_values):
+        bands = _mix(bands + found[:, i::band_values] + np.uint64(i))
+    bands += np.arange(n_bands, dtype=np.uint64)
     low = (_mix(found) >> np.uint64(62)).astype(np.uint8)
     sketch = np.packbits(np.concatenate((low & 1, low >> 1), axis=1), axis=1)
     sets = [np.zeros(len(texts), np.int64) for _ in range(2)]
     for i in range(2 * bool(len(some))):
         sets[i][some] = np.add.reduceat(_mix(values + np.uint64(i + 1)), starts).view(np.int64)
-    offsets = np.concatenate(([0], np.cumsum(np.where(counts > 0, BANDS, 0)))).astype(np.int32)
+    offsets = np.concatenate(([0], np.cumsum(np.where(counts > 0, n_bands, 0)))).astype(np.int32)
     sketches = np.full(len(texts), b"", object)
     sketches[some] = [row.tobytes() for row in sketch]
     columns = [
@@ -138,7 +151,7 @@ def local_roots(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
-def alike_by_sketch(sketches: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def alike_by_sketch(sketches: np.ndarray, ids: np.ndarray, agrees: int) -> np.ndarray:
     """The smallest id that each member of a bucket reaches over resembling sketches."""
     root = ids.copy()
     words = sketches.view(np.uint64)
@@ -154,7 +167,7 @@ def alike_by_sketch(sketches: np.ndarray, ids: np.ndarray) -> np.ndarray:
             for i in front:
                 apart = words[waiting] ^ words[i]
                 differ = np.bitwise_count(apart[:, :half] | apart[:, half:]).sum(axis=1)
-                near |= 2 * PERMUTATIONS - differ >= SKETCH_AGREES
+                near |= 2 * PERMUTATIONS - differ >= agrees
             front, waiting = waiting[near], waiting[~near]
             reached.append(front)
         members = np.concatenate(reached)
@@ -236,8 +249,8 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     NULL doc_id link with nothing and are kept. Documents with equal shingle sets
     are compared once.
     """
-    words = similarity.words
-    sign = column_function(lambda texts: signatures(texts, words), SIGNATURE, once=True)
+    words, band_values, agrees = similarity.words, similarity.band_values(), similarity.sketch_agrees()
+    sign = column_function(lambda texts: signatures(texts, words, band_values), SIGNATURE, once=True)
     signed = materialize(documents.select("doc_id", sign(F.col("text")).alias("s")).select("doc_id", "s.*"))
     sets = ["set_a", "set_b"]
     able = signed.where("n > 0 and doc_id is not null")
@@ -248,7 +261,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
 
     def rough(group: pa.Table) -> np.ndarray:
         sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(group), -1)
-        return alike_by_sketch(sketches, group["id"].to_numpy())
+        return alike_by_sketch(sketches, group["id"].to_numpy(), agrees)
 
     groups = component_roots(map_groups(bands, "band", rough))
     # A group larger than a block is compared block by block: each pair of blocks meets once.
