@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import mixing
 from ledgerline.llm.chat import format_conversations, learned_text, read_turns
 from ledgerline.llm.credentials import GUESSED, secret_spans
+from ledgerline.llm.host_rules import COUNTS, REPETITIVE, SHORT, judge_by_host
 from ledgerline.llm.languages import infer_languages, learn_languages
 from ledgerline.llm.near_duplicates import Similarity, near_duplicates
 from ledgerline.llm.piece_encoding import PieceEncoder, decode_ids, encode_texts, model_path
@@ -154,3 +155,11 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def judge_documents_by_host(spark: SparkSession, tables: str) -> DataFrame:
+    """Traits of every document, and whether it is kept: not short or repetitive, and from a host with few failures."""
+    documents = read_table(spark, tables, "documents")
+    judged = judge_by_host(documents, F.col("source")).withColumn("base_failed", F.expr(f"{SHORT} or {REPETITIVE}"))
+    kept = ~F.col("base_failed") & F.col("host_kept")
+    return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "host_rate")
