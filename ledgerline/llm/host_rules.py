@@ -91,26 +91,23 @@ def shrunk_rates(hosts: DataFrame, rules: list[str]) -> DataFrame:
     """Failure rates of hosts under a beta prior fitted to them all.
 
     `hosts` has one row per host with `documents` and a count of failures per
-    rule; the counts are replaced by rates. The prior's mean is the rate of all
-    documents. Its weight follows from how much more the failures of hosts vary
-    than those of a single rate would.
+    rule; the counts are replaced by rates. The prior's mean is the mean rate of
+    hosts. Its weight follows from how often two documents of one host fail
+    together, beyond what that mean rate explains. Hosts count alike, so a very
+    large one does not set the prior alone.
     """
     n = F.col("documents").cast("double")
-    sums = [F.sum(n).alias("n"), F.sum(n * n).alias("nn")]
+    means = []
     for r in rules:
         f = F.col(r).cast("double")
-        sums += [F.sum(f).alias(f"f_{r}"), F.sum(f * f).alias(f"ff_{r}"), F.sum(f * n).alias(f"fn_{r}")]
-    total = hosts.agg(*sums).first()
-    if not total["n"]:
-        return hosts
+        means += [F.avg(f / n).alias(r), F.avg(f * (f - 1) / (n * (n - 1))).alias(f"both_{r}")]
+    # A single document tells nothing about how alike the documents of a host are.
+    prior = hosts.where("documents > 1").agg(*means).first()
     rates = []
     for r in rules:
-        mean = total[f"f_{r}"] / total["n"]
-        spread = total[f"ff_{r}"] - 2 * mean * total[f"fn_{r}"] + mean * mean * total["nn"]
-        pairs, chance = total["nn"] - total["n"], mean * (1 - mean)
-        # The correlation of two documents of one host; the prior weighs as much as 1/correlation - 1 documents.
-        alike = (spread / chance - total["n"]) / pairs if pairs and chance else 0.0
-        weight = 1 / min(max(alike, 1e-9), 1.0) - 1
+        mean, both = prior[r] or 0.0, prior[f"both_{r}"] or 0.0
+        alike = (both - mean * mean) / (mean * (1 - mean)) if 0 < mean < 1 else 0.0
+        weight = 1 / min(max(alike, 1e-6), 1.0) - 1  # of so many documents
         rates.append(((F.col(r) + mean * weight) / (n + weight)).alias(r))
     return hosts.select("host", "documents", *rates)
 
