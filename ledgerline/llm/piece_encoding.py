@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import column_function
+from ledgerline.llm.texts import column_function, slices
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
@@ -34,6 +34,9 @@ LONG_RUN = 256
 # Words remembered by a task, so that frequent words are merged once.
 REMEMBERED = 250_000
 
+# Ids that a task turns into Python numbers at once when it decodes.
+DECODED_IDS = 1 << 18
+
 # Spaces stand at the start of a piece only, so a word ends before one.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -305,11 +308,19 @@ def encode_texts(encoder: PieceEncoder, text: Column) -> Column:
 
 
 def decode_ids(encoder: PieceEncoder, ids: Column) -> Column:
-    """The text that each array of ids stands for; a NULL array gives an empty text."""
+    """The text that each array of ids stands for; a NULL array gives an empty text.
+
+    Ids become Python numbers for DECODED_IDS at a time, or for one longer array.
+    """
 
     def decode(arrays: pa.Array) -> pa.Array:
-        ends = np.cumsum(arrays.value_lengths().fill_null(0).to_numpy()).tolist()
-        ids = arrays.flatten().to_numpy().tolist()
-        return pa.array([encoder.decode(ids[i:j]) for i, j in zip([0, *ends], ends, strict=False)], pa.string())
+        lengths = arrays.value_lengths().fill_null(0).to_numpy()
+        ends, flat = np.cumsum(lengths), arrays.flatten().to_numpy()
+        parts = []
+        for i, j in slices(lengths.tolist(), DECODED_IDS):
+            start = int(ends[i] - lengths[i])
+            ids, cuts = flat[start : ends[j - 1]].tolist(), [0, *(ends[i:j] - start).tolist()]
+            parts.append(pa.array([encoder.decode(ids[a:b]) for a, b in pairwise(cuts)], pa.string()))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)

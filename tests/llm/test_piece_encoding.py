@@ -4,6 +4,7 @@ import random
 import pytest
 import sentencepiece
 
+from ledgerline.llm import piece_encoding
 from ledgerline.llm.piece_encoding import PieceEncoder, decode_ids, encode_texts, model_path
 
 # Invented texts with odd spacing, scripts, control characters and long unbroken runs.
@@ -41,3 +42,12 @@ def test_columns_keep_nulls_and_other_columns(spark, library, encoder):
     assert [r.encoded for r in out] == [library.encode(t or "", add_eos=True) for _, t, _ in rows]
     assert [r.decoded for r in out] == ["", "", "one two", "one two"]
     assert df.limit(0).select(encode_texts(encoder, df.text)).collect() == []
+
+
+def test_long_documents_are_decoded_in_bounded_slices(spark, library, encoder, monkeypatch):
+    monkeypatch.setattr(piece_encoding, "DECODED_IDS", 50)
+    texts = ["word " * n for n in (0, 3, 400, 7, 49, 1, 0, 90)] + [None]
+    ids = [library.encode(t or "", add_eos=True) for t in texts]
+    df = spark.createDataFrame([(i, own) for i, own in enumerate([*ids, None])], "doc_id long, ids array<int>").coalesce(1)
+    found = [r.text for r in df.select("doc_id", decode_ids(encoder, df.ids).alias("text")).orderBy("doc_id").collect()]
+    assert found == [library.decode(i) for i in ids] + [""]
