@@ -16,7 +16,7 @@ from ledgerline.llm.credentials import GUESSED, secret_spans
 from ledgerline.llm.host_rules import COUNTS, REPETITIVE, SHORT, judge_by_host
 from ledgerline.llm.languages import infer_languages, learn_languages
 from ledgerline.llm.near_duplicates import Similarity, near_duplicates
-from ledgerline.llm.piece_encoding import PieceEncoder, decode_ids, encode_texts, model_path
+from ledgerline.llm.piece_encoding import PieceEncoder, encode_and_decode, model_path
 from ledgerline.llm.quality import learn_quality, quality_score
 from ledgerline.llm.repeated_passages import remove_held_passages
 from ledgerline.llm.texts import id_remainder
@@ -89,12 +89,12 @@ def scan_secrets(spark: SparkSession, tables: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Encode every document to piece ids and decode them again: token counts and digests of both."""
     encoder = PieceEncoder.load(model_path())
-    encoded = read_table(spark, tables, "documents").select("doc_id", encode_texts(encoder, F.col("text")).alias("ids"))
-    return encoded.select(
+    both = encode_and_decode(encoder, F.col("text"))
+    return read_table(spark, tables, "documents").select("doc_id", both.alias("both")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        digest(decode_ids(encoder, F.col("ids"))).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        digest(F.array_join(F.col("both.ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        digest(F.col("both.decoded")).alias("decoded_sha256"),
     )
 
 

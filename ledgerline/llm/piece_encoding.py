@@ -296,17 +296,30 @@ class PieceEncoder:
         return text.removeprefix(" ")
 
 
+def _id_arrays(ids: Sequence[Sequence[int]]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]))
+
+
 def encode_texts(encoder: PieceEncoder, text: Column) -> Column:
     """The ids of each text as array<int>, with the end id last; NULL is encoded as an empty text."""
 
     def encode(texts: list[str | None]) -> pa.Array:
-        ids = encoder.encode(texts)
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]))
+        return _id_arrays(encoder.encode(texts))
 
     return column_function(encode, "array<int>", once=True)(text)
 
 
+def encode_and_decode(encoder: PieceEncoder, text: Column) -> Column:
+    """The ids of each text and the text that they stand for, as struct<ids, decoded>, found in one pass."""
+
+    def both(texts: list[str | None]) -> pa.Array:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([_id_arrays(ids), pa.array(map(encoder.decode, ids), pa.string())], ["ids", "decoded"])
+
+    return column_function(both, "struct<ids: array<int>, decoded: string>", once=True)(text)
+
+
 def decode_ids(encoder: PieceEncoder, ids: Column) -> Column:
     """The text that each array of ids stands for; a NULL array gives an empty text.
 

@@ -5,7 +5,7 @@ import pytest
 import sentencepiece
 
 from ledgerline.llm import piece_encoding
-from ledgerline.llm.piece_encoding import PieceEncoder, decode_ids, encode_texts, model_path
+from ledgerline.llm.piece_encoding import PieceEncoder, decode_ids, encode_and_decode, encode_texts, model_path
 
 # Invented texts with odd spacing, scripts, control characters and long unbroken runs.
 TEXTS = [
@@ -41,6 +41,8 @@ def test_columns_keep_nulls_and_other_columns(spark, library, encoder):
     out = out.withColumn("decoded", decode_ids(encoder, out.encoded)).orderBy("doc_id").collect()
     assert [r.encoded for r in out] == [library.encode(t or "", add_eos=True) for _, t, _ in rows]
     assert [r.decoded for r in out] == ["", "", "one two", "one two"]
+    both = df.select("doc_id", encode_and_decode(encoder, df.text).alias("both")).select("doc_id", "both.*").orderBy("doc_id")
+    assert [(r.ids, r.decoded) for r in both.collect()] == [(r.encoded, r.decoded) for r in out]
     assert df.limit(0).select(encode_texts(encoder, df.text)).collect() == []
 
 
