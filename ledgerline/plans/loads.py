@@ -8,6 +8,7 @@ order of their earliest uploaded_at, ties by load_id.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,8 @@ from ledgerline.plans.batch import BatchRun
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import BATCH, NODE_COLUMNS, ROW, TEXT_FIELDS
 from ledgerline.sources import landing as landing_src
-from ledgerline.sources.outputs import output_folder
+from ledgerline.sources.csv import MALFORMED, read_sales_csv, split_malformed
+from ledgerline.sources.outputs import output_folder, write_by
 from ledgerline.sources.tables import read_table
 
 FACT_COLUMNS = ["order_id", "product_id", "location_id", "time_id", "quantity_ordered", "total_sales"]
@@ -39,20 +41,39 @@ def read_load_landing(spark: SparkSession, tables: str) -> DataFrame:
     return numbered.select(BATCH, F.col("_n").alias("batch_row"), "file_name", "line_no", *TEXT_FIELDS)
 
 
-def write_batch_tables(run: BatchRun, folder: str) -> None:
-    """Store every stage of every batch under `folder`, partitioned by load_id; the report last."""
+def write_batch_tables(run: BatchRun, folder: str, malformed: DataFrame | None = None) -> None:
+    """Store every stage of every batch under `folder`, partitioned by load_id; the report last.
+
+    `malformed` lines, set aside before the batches were read, join the quarantine and the report.
+    """
+    quarantine, counts = run.quarantine, report(run)
+    if malformed is not None:
+        malformed = malformed.withColumn("reason", F.lit("malformed"))
+        quarantine = quarantine.unionByName(malformed, allowMissingColumns=True)
+        stage = "invalid_malformed"
+        found = malformed.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit(stage))
+        counts = counts.unionByName(every_stage(run.batches, found, [stage]))
     stages = {
-        "quarantine": run.quarantine,
+        "quarantine": quarantine,
         "cleaned_normalized": run.normalized,
         "product_dimension": run.product_dim,
         "time_dimension": run.time_dim,
         "location_dimension": run.location_dim,
         "fact": run.fact.select(BATCH, *FACT_COLUMNS),
         "cube": run.cube,
+        "load_report": counts,
     }
     for name, df in stages.items():
-        df.write.mode("overwrite").partitionBy(BATCH).parquet(os.path.join(folder, name))
-    report(run).write.mode("overwrite").partitionBy(BATCH).parquet(os.path.join(folder, "load_report"))
+        write_by(df, os.path.join(folder, name), BATCH)
+
+
+def _load(run: BatchRun, folder: str, malformed: DataFrame | None = None) -> DataFrame:
+    """Store all tables of a run; the stored fact."""
+    write_batch_tables(run, folder, malformed)
+    # The schema is declared, as loads that accept no line leave no files to infer it from.
+    declared = run.fact.select(*FACT_COLUMNS, F.col(BATCH).cast("long")).schema
+    stored = run.landing.sparkSession.read.schema(declared).parquet(os.path.join(folder, "fact"))
+    return stored.select(BATCH, *FACT_COLUMNS)
 
 
 def load_batches(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
@@ -60,12 +81,19 @@ def load_batches(spark: SparkSession, tables: str, folder: str | None = None) ->
 
     Every stage of every call is written under `folder` (a new output folder by default).
     """
-    run = upload_run(spark, tables)
-    folder = folder or output_folder(spark, "load_batches")
-    write_batch_tables(run, folder)
-    # The schema is declared, as loads that accept no line leave no files to infer it from.
-    declared = run.fact.select(*FACT_COLUMNS, F.col(BATCH).cast("long")).schema
-    return spark.read.schema(declared).parquet(os.path.join(folder, "fact")).select(BATCH, *FACT_COLUMNS)
+    return _load(upload_run(spark, tables), folder or output_folder(spark, "load_batches"))
+
+
+def load_exports(spark: SparkSession, exports: str | Sequence[str], uploads: DataFrame, folder: str | None = None) -> DataFrame:
+    """The same load from CSV exports: files or folders that hold the files which `uploads` names.
+
+    Records without exactly six fields are quarantined with their text and change nothing else.
+    """
+    lines, malformed = split_malformed(read_sales_csv(spark, exports))
+    run = BatchRun(landing_src.upload_batches(lines, uploads), batches=uploads)
+    # What cannot be read is set aside in every call that names its file.
+    aside = landing_src.upload_batches(malformed, uploads, [MALFORMED])
+    return _load(run, folder or output_folder(spark, "load_exports"), aside.drop("file_name", "line_no"))
 
 
 REPORT_STAGES = [

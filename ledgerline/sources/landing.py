@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +38,10 @@ def single_batch(order_lines: DataFrame, load_id: int = 0) -> DataFrame:
     )
 
 
-def upload_batches(order_lines: DataFrame, uploads: DataFrame) -> DataFrame:
+def upload_batches(order_lines: DataFrame, uploads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One batch per upload call: the lines of its files, by file position then line number.
 
-    A file named twice appears twice, once per naming.
+    A file named twice appears twice, once per naming. Columns that `keep` names stay too.
     """
     calls = uploads.select(BATCH, "file_pos", "file_name")
     lines = calls.join(order_lines, "file_name", "inner")
@@ -51,6 +53,7 @@ def upload_batches(order_lines: DataFrame, uploads: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         *TEXT_FIELDS,
+        *keep,
     )
 
 

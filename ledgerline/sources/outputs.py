@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import ensure_checkpoint_dir
 
@@ -36,3 +37,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def write_by(df: DataFrame, path: str, column: str) -> None:
+    """Store df at `path` with a folder for each value of `column`, in files whose number follows their size.
+
+    Rows are dealt by value first; small parts then share a task and large ones
+    are split, so a value has one file unless it is large.
+    """
+    df.hint("rebalance", F.col(column)).write.mode("overwrite").partitionBy(column).parquet(path)

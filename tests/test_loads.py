@@ -2,15 +2,16 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from conftest import BATCH_A, make_lines
 from ledgerline.operators.analytics import products_bought_together
 from ledgerline.plans.batch import BatchRun
-from ledgerline.plans.loads import report, report_by_file
+from ledgerline.plans.loads import FACT_COLUMNS, load_exports, report, report_by_file
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.schemas import TEXT_FIELDS
+from ledgerline.schemas import BATCH, TEXT_FIELDS
 from ledgerline.sources import landing
 from ledgerline.sources.csv import read_sales_csv, split_malformed
 from ledgerline.streaming import streams
@@ -162,25 +163,56 @@ def test_uploads_that_arrive_after_their_call_are_listed(spark):
     assert [r.upload_id for r in wh.late_uploads(uploads.unionByName(late)).collect()] == [9]
 
 
-def test_csv_exports_load_twice_in_one_session(spark, tmp_path):
-    # Invented exports: a quoted empty field, a missing one, and a line of five fields.
+def test_csv_exports_load_like_the_lines_they_hold(spark, tmp_path):
+    # Invented exports: line breaks, quotes and commas inside fields, a quoted empty field, missing ones,
+    # a repeated header, records of five and seven fields, and a second call that names the files in another order.
     header = ",".join(f'"{c}"' for c in TEXT_FIELDS)
-    (tmp_path / "a.csv").write_text(
-        f'{header}\n"1","Cable ""2m""","2","11.95","02/01/19 08:00","1 Elm St, Boston, MA 02215"\n'
-        '"2","","1","5.00","02/01/19 09:00","1 Elm St, Boston, MA 02215"\n1,A,1,1.00,01/01/19 10:00\n'
+    (tmp_path / "a 1.csv").write_text(
+        f'{header}\n"1","Cable ""2m"",\nred\r\n","2","11.95","02/01/19 08:00","1 Elm St, Boston, MA 02215"\n'
+        '"2","","1","5.00","02/01/19 09:00"," 1 Elm St, Boston, MA 02215"\n1,A,1,1.00,01/01/19 10:00\n,,,,,\n'
     )
-    (tmp_path / "b.csv").write_text(f'{header}\n"3",,"1","5.00","02/01/19 09:00","9 Oak St, Austin, TX 73301"\n')
-    paths = [str(tmp_path / name) for name in ("a.csv", "b.csv")]
-    for _ in range(2):
-        lines, malformed = split_malformed(read_sales_csv(spark, paths, load_id=4))
-        assert [(r.line_no, r.order_id, r.product) for r in lines.orderBy("line_id").collect()] == [
-            (2, "1", 'Cable "2m"'),
-            (3, "2", ""),
-            (2, "3", None),
-        ]
-        assert [(r.line_no, r.malformed_line) for r in malformed.collect()] == [(4, "1,A,1,1.00,01/01/19 10:00")]
-        fact = BatchRun(lines).fact.collect()
-        assert ("1", "23.90") in {(str(r.order_id), str(r.total_sales)) for r in fact}
+    (tmp_path / "b.csv").write_text(
+        f'{header}\n{header}\n"3",,"1","5.00","02/01/19 09:00","9 Oak St, Austin, TX 73301"\n'
+        '2,A,1,1.00,01/01/19 10:00,"1 B St, C, CA 90001",D\n"4","Zoë\'s \\ cup","3","5","02/01/19 09:00","9 Oak St, Austin, TX 73301"\n'
+    )
+    held = {
+        "a 1.csv": [
+            ("1", 'Cable "2m",\nred\r\n', "2", "11.95", "02/01/19 08:00", "1 Elm St, Boston, MA 02215"),
+            ("2", "", "1", "5.00", "02/01/19 09:00", " 1 Elm St, Boston, MA 02215"),
+            None,
+            (None,) * 6,
+        ],
+        "b.csv": [
+            tuple(TEXT_FIELDS),
+            ("3", None, "1", "5.00", "02/01/19 09:00", "9 Oak St, Austin, TX 73301"),
+            None,
+            ("4", "Zoë's \\ cup", "3", "5", "02/01/19 09:00", "9 Oak St, Austin, TX 73301"),
+        ],
+    }
+    read, malformed = split_malformed(read_sales_csv(spark, str(tmp_path)))
+    found = {(r.file_name, r.line_no): tuple(r[c] for c in TEXT_FIELDS) for r in read.collect()}
+    assert found == {(f, n): line for f, lines in held.items() for n, line in enumerate(lines, 2) if line}
+    assert {(r.file_name, r.line_no, r.malformed_line) for r in malformed.collect()} == {
+        ("a 1.csv", 4, "1,A,1,1.00,01/01/19 10:00"),
+        ("b.csv", 4, '2,A,1,1.00,01/01/19 10:00,"1 B St, C, CA 90001",D'),
+    }
+    uploads = spark.createDataFrame(
+        [(7, 1, "a 1.csv"), (7, 2, "b.csv"), (8, 1, "b.csv"), (8, 2, "a 1.csv")], "load_id long, file_pos int, file_name string"
+    )
+    lines = make_lines(spark, held["a 1.csv"][:2] + held["a 1.csv"][3:], "a 1.csv").unionByName(
+        make_lines(spark, held["b.csv"][:2] + held["b.csv"][3:], "b.csv").withColumn("line_id", F.col("line_id") + 100)
+    )
+    expected = BatchRun(landing.upload_batches(lines, uploads), batches=uploads).fact.select(BATCH, *FACT_COLUMNS).collect()
+    assert len(expected) == 6
+    for attempt in ("first", "second"):
+        folder = str(tmp_path.parent / f"{tmp_path.name}-{attempt}")
+        fact = load_exports(spark, str(tmp_path), uploads, folder)
+        assert sorted(map(str, fact.collect())) == sorted(map(str, expected))
+        aside = spark.read.parquet(folder + "/quarantine").where("reason = 'malformed'")
+        assert aside.groupBy("load_id").count().orderBy("load_id").collect() == [(7, 2), (8, 2)]
+        assert spark.read.parquet(folder + "/load_report").where("stage = 'invalid_malformed'").agg(F.sum("rows")).first()[0] == 4
+        # One file for each stage and call, however many tasks wrote it.
+        assert len(list(Path(folder, "fact").glob("*/*.parquet"))) == 2
 
 
 def test_report_by_file_adds_up_to_the_load_report(spark):
