@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import BATCH
@@ -71,3 +71,29 @@ def restricted_cube(fact: DataFrame, required: Sequence[str], keys: Sequence[str
     value_type = fact.schema[measure].dataType
     summed = fact.groupingSets(sets, *keys, *dims).agg(F.sum(measure).cast(value_type).alias(out))
     return summed.select(*keys, *dims, out)
+
+
+def changed_cells(added: DataFrame, before: DataFrame, dims: Sequence[str], load: Sequence[str]) -> DataFrame:
+    """The cells of all groupings of `dims` that each load's added sales belong to, with their sum before and after.
+
+    `load` names the columns that tell loads apart, the last one being their
+    order; `before` holds the cells' total_sales_sum ahead of the first load. The
+    result adds `added_sales`, `old_sum` and `new_sum`; a sum is NULL where
+    nothing, or only NULL, has been summed.
+    """
+    sums = [F.count(F.lit(1)).alias("added_sales"), F.sum("total_sales").cast("decimal(31,2)").alias("added")]
+    finest = added.groupBy(*load, *dims).agg(*sums)
+    sets = [[*load, *some] for some in [*_nonempty_subsets(dims), []]]
+    cells = finest.groupingSets(sets, *load, *dims).agg(
+        F.sum("added_sales").alias("added_sales"), F.sum("added").cast("decimal(31,2)").alias("added")
+    )
+    known = before.select(*[F.col(d).alias(f"_{d}") for d in dims], F.col("total_sales_sum").alias("_before"))
+    cells = cells.join(known, [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in dims], "left")
+    in_order = Window.partitionBy(*dims).orderBy(load[-1])
+
+    def so_far(last: int) -> Column:
+        summed = F.sum("added").over(in_order.rowsBetween(Window.unboundedPreceding, last))
+        total = F.coalesce("_before", F.lit(0)) + F.coalesce(summed, F.lit(0))
+        return F.when(F.coalesce("_before", summed).isNotNull(), total).cast("decimal(31,2)")
+
+    return cells.select(*load, *dims, "added_sales", so_far(-1).alias("old_sum"), so_far(0).alias("new_sum"))

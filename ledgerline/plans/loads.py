@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from ledgerline.operators.numbering import number_rows, prior_max
 from ledgerline.plans.batch import BatchRun
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import BATCH, NODE_COLUMNS, ROW, TEXT_FIELDS
+from ledgerline.session import run_together
 from ledgerline.sources import landing as landing_src
 from ledgerline.sources.csv import MALFORMED, read_sales_csv, split_malformed
 from ledgerline.sources.outputs import output_folder, write_by
@@ -61,10 +62,9 @@ def write_batch_tables(run: BatchRun, folder: str, malformed: DataFrame | None =
         "location_dimension": run.location_dim,
         "fact": run.fact.select(BATCH, *FACT_COLUMNS),
         "cube": run.cube,
-        "load_report": counts,
     }
-    for name, df in stages.items():
-        write_by(df, os.path.join(folder, name), BATCH)
+    run_together([partial(write_by, df, os.path.join(folder, name), BATCH) for name, df in stages.items()])
+    write_by(counts, os.path.join(folder, "load_report"), BATCH)
 
 
 def _load(run: BatchRun, folder: str, malformed: DataFrame | None = None) -> DataFrame:
@@ -272,6 +272,18 @@ def refresh_cube(spark: SparkSession, tables: str) -> DataFrame:
     return loaded_warehouse(spark, tables).refresh_cube()
 
 
+def maintain_cube(spark: SparkSession, tables: str) -> DataFrame:
+    """The cube cells that each upload call changed, from what sum to what."""
+    return loaded_warehouse(spark, tables).cube_changes().drop("apply_order")
+
+
+def maintain_warehouse_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """The warehouse's products after every upload call and catalog request, in time order."""
+    wh = loaded_warehouse(spark, tables)
+    wh.maintain_catalog(read_table(spark, tables, "catalog_requests"))
+    return wh.products()
+
+
 def rollup_cube(spark: SparkSession, tables: str) -> DataFrame:
     """The warehouse's sales totalled for every product, calendar node and place node."""
     return loaded_warehouse(spark, tables).rollup()

@@ -1,38 +1,45 @@
 """The Parquet warehouse that upload calls are appended to.
 
-Layout under the warehouse folder:
+Each table is a folder under the warehouse folder. Every attempt to load a
+group of calls writes folders of its own inside them, `attempt=...`, and
+publishes them by writing one file to the manifest:
 
-* `sales/load_id=N/`: the sales call N added, by natural keys;
+* `sales/`: the sales each call added, by natural keys and month;
+* `cells/`: the cube cells those sales changed, from what sum to what;
 * `versions/`, `places/`, `days/`: price versions of products, streets and
   calendar nodes with the call that first brought them, and their ids, which
   never change once stored;
-* `reports/load_id=N/`: the call's load report;
-* `cube/`: the cube over all stored sales, replaced on each refresh;
-* `loads/`: the manifest, one row per published call, written last.
-
-Readers only see calls listed in the manifest. Pending calls are loaded in
-groups, each by one plan and with its own manifest entry. If the job stops
-inside a group, a rerun recomputes that group and overwrites its partitions, so
-a call is never half published and never stored twice.
+* `brought/`: the price versions of each call's own batch;
+* `reports/`, `uploads/`: each call's load report, and the uploads rows it used;
+* `loads/`: the manifest, one file per published attempt, written last;
+* `requests/`, `products/`, `rejected/`, `catalog/`: catalog requests, the
+  product table after them, rejected ones, and the manifest of these tables;
+* `cube/`: the cube as last rebuilt from all sales.
+
+Readers only see attempts listed in a manifest. What a stopped attempt has left
+behind stays unseen, whatever the next one loads, so a call is never half
+published and never stored twice.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.keys import PRODUCT_ID_PREFIX, VERSION_KEY_PREFIX, format_key, key_number
-from ledgerline.operators.cube import cube_sums
+from ledgerline.operators.catalog_history import merge_histories
+from ledgerline.operators.cube import changed_cells, cube_sums
 from ledgerline.operators.hierarchies import ancestors, build_time_dimension
 from ledgerline.operators.numbering import number_rows
 from ledgerline.operators.slicing import slice_cells
 from ledgerline.plans.batch import BatchRun
-from ledgerline.schemas import BATCH, ROW
-from ledgerline.session import materialize
+from ledgerline.schemas import BATCH, PRODUCT_COLUMNS, PRODUCT_DIMENSION, ROW
+from ledgerline.session import materialize, run_together
 from ledgerline.sources import landing as landing_src
-from ledgerline.sources.outputs import path_exists
+from ledgerline.sources.outputs import file_paths, path_exists, write_by
 
 SALES_COLUMNS = ["order_id", "product_name", "location_name", "time_id", "quantity_ordered", "total_sales"]
 SALES_SCHEMA = (
@@ -44,11 +51,31 @@ VERSIONS_SCHEMA = (
     "last_update_date timestamp_ntz"
 )
 REPORT_SCHEMA = f"{BATCH} long, stage string, rows long"
+PLACES_SCHEMA = f"{BATCH} long, state_key string, zip_code string, city string, street string, city_no long, street_no long"
+DAYS_SCHEMA = f"{BATCH} long, node_id string, node_label string, level int, parent_id string"
+BROUGHT_SCHEMA = f"{BATCH} long, key_no long, product_name string, price_each decimal(10,2), last_update_date timestamp_ntz"
+CALLS_SCHEMA = f"{BATCH} long, apply_order long, first_uploaded_at timestamp_ntz"
+CUBE_DIMENSIONS = ["product_name", "time_id", "location_name"]
+CELLS_SCHEMA = (
+    f"{BATCH} long, apply_order long, product_name string, time_id string, location_name string, "
+    "added_sales long, old_sum decimal(31,2), new_sum decimal(31,2)"
+)
+REQUESTS_SCHEMA = "seq long, action string, product_name string, price_each decimal(10,2), requested_at timestamp_ntz"
 
 # Calls published together. A job that stops repeats at most this many.
 CALLS_PER_GROUP = 32
 
 
+def month_of(time_id: Column) -> Column:
+    """The month part of a day's id."""
+    return F.substring(time_id, 2, 10)
+
+
+def latest_sums(changes: DataFrame) -> DataFrame:
+    """The current sum of each cube cell, from its changes."""
+    return changes.groupBy(*CUBE_DIMENSIONS).agg(F.max_by("new_sum", "apply_order").alias("total_sales_sum"))
+
+
 class Warehouse:
     """A warehouse folder and the operations that read and extend it."""
 
@@ -62,46 +89,86 @@ class Warehouse:
     def _exists(self, name: str) -> bool:
         return path_exists(self.spark, self._path(name))
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        if self._exists(name):
-            # The schema is declared, as a load that accepted nothing leaves no files to infer it from.
-            return self.spark.read.schema(schema).parquet(self._path(name))
-        return self.spark.createDataFrame([], schema)
+    def _attempts(self, manifest: str) -> list[str]:
+        """Published attempts, oldest first: those with a file in the manifest."""
+        files = file_paths(self.spark, os.path.join(self._path(manifest), "attempt=*", "part-*"))
+        return sorted(os.path.dirname(f).rpartition("attempt=")[2] for f in files)
+
+    def _new_attempt(self, manifest: str) -> str:
+        return f"a{len(self._attempts(manifest)):08d}_{uuid.uuid4().hex}"
+
+    def _read(self, name: str, schema: str, attempts: list[str] | None = None, months: list[str] | None = None) -> DataFrame:
+        """Rows of a table that published attempts (or those given) wrote; only some months of tables kept by month."""
+        attempts = self._attempts("loads") if attempts is None else attempts
+        if not attempts or not self._exists(name):
+            return self.spark.createDataFrame([], schema)
+        # The schema is declared, as a load that accepted nothing leaves no files to infer it from.
+        rows = self.spark.read.schema(f"{schema}, attempt string, month string").parquet(self._path(name))
+        rows = rows.where(F.col("attempt").isin(attempts))
+        if months is not None:
+            rows = rows.where(F.col("month").isNull() | F.col("month").isin(months))
+        return rows.drop("attempt", "month")
+
+    def _write(self, df: DataFrame, name: str, attempt: str) -> None:
+        """Store the rows an attempt gives a table: by month where they have a day, else in as few files as they fill."""
+        path = os.path.join(self._path(name), f"attempt={attempt}")
+        if "time_id" in df.columns:
+            write_by(df.withColumn("month", month_of(F.col("time_id"))), path, "month")
+        else:
+            df.hint("rebalance").write.parquet(path)
 
     def published(self) -> DataFrame:
-        """(load_id, apply_order) of every published call."""
-        return self._read("loads", f"{BATCH} long, apply_order long")
+        """(load_id, apply_order, first_uploaded_at) of every published call."""
+        return self._read("loads", CALLS_SCHEMA)
 
-    def sales(self) -> DataFrame:
-        """Stored sales of published calls."""
-        sales = self._read("sales", SALES_SCHEMA)
-        return sales.join(self.published().select(BATCH), BATCH, "left_semi")
+    def sales(self, months: list[str] | None = None) -> DataFrame:
+        """Stored sales of published calls, of all months or those given."""
+        return self._read("sales", SALES_SCHEMA, months=months)
 
     def late_uploads(self, uploads: DataFrame) -> DataFrame:
         """Rows of `uploads` that arrived after their call was published, and so were never loaded."""
         used = self._read("uploads", f"upload_id long, {BATCH} long").select("upload_id")
         return uploads.join(self.published().select(BATCH), BATCH, "left_semi").join(used, "upload_id", "left_anti")
 
-    def _write_partitions(self, df: DataFrame, name: str) -> None:
-        (
-            df.write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy(BATCH)
-            .parquet(self._path(name))
-        )
-
     def load(self, order_lines: DataFrame, uploads: DataFrame, calls_per_group: int = CALLS_PER_GROUP) -> None:
-        """Publish every call of `uploads` not yet published, `calls_per_group` at a time in apply order."""
-        order = landing_src.load_order(uploads).select(BATCH, "apply_order")
-        waiting = number_rows(order.join(self.published().select(BATCH), BATCH, "left_anti"), ["apply_order"], name="_n")
-        waiting = materialize(waiting)
-        for first in range(0, waiting.count(), calls_per_group):
+        """Publish every call of `uploads` not yet published, `calls_per_group` at a time in apply order.
+
+        Calls apply after those already published, whenever they were made.
+        """
+        published = self.published()
+        order = landing_src.load_order(uploads).join(published.select(BATCH), BATCH, "left_anti")
+        waiting = number_rows(order.select(BATCH, "apply_order", "first_uploaded_at"), ["apply_order"], name="_n")
+        last = published.agg(F.max("apply_order")).first()[0] or 0
+        waiting = materialize(waiting.withColumn("apply_order", F.col("_n") + last))
+        calls = waiting.count()
+        for first in range(0, calls, calls_per_group):
             group = waiting.where(F.col("_n").between(first + 1, first + calls_per_group)).drop("_n")
             self._publish(order_lines, uploads.join(group.select(BATCH), BATCH, "left_semi"), group)
+        if calls and self._attempts("catalog"):
+            self.maintain_catalog()
 
     def _publish(self, order_lines: DataFrame, calls: DataFrame, pending: DataFrame) -> None:
+        attempt = self._new_attempt("loads")
         run = BatchRun(landing_src.upload_batches(order_lines, calls), batches=pending)
-        fact = run.fact
+        from ledgerline.plans.loads import report
+
+        counts = report(run)  # stores what the steps share
+        run_together(
+            [
+                lambda: self._add_sales(run.fact, pending, attempt),
+                lambda: self._add_versions(run, pending, attempt),
+                lambda: self._add_places(run, pending, attempt),
+                lambda: self._add_days(run, pending, attempt),
+                lambda: self._write(counts, "reports", attempt),
+                lambda: self._write(calls.select("upload_id", BATCH), "uploads", attempt),
+            ]
+        )
+        # The manifest last, as one file: only now do readers see these calls.
+        manifest = os.path.join(self._path("loads"), f"attempt={attempt}")
+        pending.select(BATCH, "apply_order", "first_uploaded_at").coalesce(1).write.parquet(manifest)
+
+    def _add_sales(self, fact: DataFrame, pending: DataFrame, attempt: str) -> None:
+        """Store each call's new sales and the cube cells they change, reading only stored months that the calls touch."""
         # One row per natural key within a call: lowest quantity, then lowest total.
         keys = [BATCH, "order_id", "product_name", "location_name", "time_id"]
         best = F.min(
@@ -115,21 +182,31 @@ class Warehouse:
             *keys, F.col("_b.q").alias("quantity_ordered"), F.col("_b.t").alias("total_sales")
         )
         # A row is stored by the earliest call holding it, unless already stored.
-        tagged = kept.join(pending, BATCH, "inner")
-        first = tagged.groupBy(*SALES_COLUMNS).agg(F.min_by(F.col(BATCH), F.col("apply_order")).alias(BATCH))
-        stored = self.sales().select(*SALES_COLUMNS)
+        order = pending.select(BATCH, "apply_order")
+        first = kept.join(order, BATCH).groupBy(*SALES_COLUMNS).agg(F.min_by(F.col(BATCH), F.col("apply_order")).alias(BATCH))
+        # The calendar bounds this list: one entry a month.
+        months = [r.month for r in fact.select(month_of(F.col("time_id")).alias("month")).distinct().collect()]
+        stored = self.sales(months).select(*SALES_COLUMNS)
         cond = [first[c].eqNullSafe(stored[c]) for c in SALES_COLUMNS]
-        new_sales = first.join(stored, cond, "left_anti")
-        self._write_partitions(new_sales.select(BATCH, *SALES_COLUMNS), "sales")
-        self._add_members(run, pending)
-        from ledgerline.plans.loads import report
-
-        self._write_partitions(report(run), "reports")
-        self._write_partitions(calls.select("upload_id", BATCH), "uploads")
-        # The manifest last: only now do readers see these calls.
-        pending.write.mode("append").parquet(self._path("loads"))
-
-    def _add_versions(self, run: BatchRun, pending: DataFrame) -> None:
+        self._write(first.join(stored, cond, "left_anti").select(BATCH, *SALES_COLUMNS), "sales", attempt)
+        added = self._read("sales", SALES_SCHEMA, [attempt]).join(order, BATCH)
+        before = latest_sums(self._read("cells", CELLS_SCHEMA, months=months))
+        cells = changed_cells(added, before, CUBE_DIMENSIONS, [BATCH, "apply_order"])
+        self._write(cells.select(BATCH, "apply_order", *CUBE_DIMENSIONS, "added_sales", "old_sum", "new_sum"), "cells", attempt)
+
+    def cube_changes(self) -> DataFrame:
+        """The cube cells that each call changed: its sales in the cell, and the cell's sum before and after."""
+        return self._read("cells", CELLS_SCHEMA)
+
+    def cube(self) -> DataFrame:
+        """The cube over all stored sales, as kept up to date by the loads."""
+        cells = latest_sums(self.cube_changes())
+        # The grand total has a row even before the first sale.
+        grand = self.cube_changes().where(F.coalesce(*CUBE_DIMENSIONS).isNull()).agg(F.max_by("new_sum", "apply_order").alias("total_sales_sum"))
+        grand = grand.select(*[F.lit(None).cast("string").alias(d) for d in CUBE_DIMENSIONS], "total_sales_sum")
+        return cells.where(F.coalesce(*CUBE_DIMENSIONS).isNotNull()).unionByName(grand)
+
+    def _add_versions(self, run: BatchRun, pending: DataFrame, attempt: str) -> None:
         """Append price versions by name and price; new names and versions are numbered after the stored ones."""
         stored = self._stored_versions()
 
@@ -149,21 +226,19 @@ class Warehouse:
             "product_name", format_key(PRODUCT_ID_PREFIX, F.lit(top("product_id", PRODUCT_ID_PREFIX)) + F.col("_n")).alias("product_id")
         )
         version_key = format_key(VERSION_KEY_PREFIX, F.lit(top("product_key", VERSION_KEY_PREFIX)) + F.col("_version"))
-        self._write_partitions(
+        self._write(
             new.join(names.unionByName(names_new), "product_name").select(
                 BATCH, version_key.alias("product_key"), "product_id", "product_name", "price_each", "last_update_date"
             ),
             "versions",
+            attempt,
         )
+        brought = run.product_dim.withColumn("key_no", key_number(F.col("product_key"), VERSION_KEY_PREFIX))
+        self._write(brought.select(BATCH, "key_no", "product_name", "price_each", "last_update_date"), "brought", attempt)
 
-    def _add_members(self, run: BatchRun, pending: DataFrame) -> None:
-        """Append members not stored yet, numbering new ones after the stored ones."""
-        visible = self.published().select(BATCH)
-        self._add_versions(run, pending)
-
-        # Places: city numbers within a state, street numbers within a state and city.
-        schema = f"{BATCH} long, state_key string, zip_code string, city string, street string, city_no long, street_no long"
-        places = self._read("places", schema).join(visible, BATCH, "left_semi")
+    def _add_places(self, run: BatchRun, pending: DataFrame, attempt: str) -> None:
+        """Append streets not stored yet; new cities of a state, and new streets of a city, are numbered after the stored ones."""
+        places = self._read("places", PLACES_SCHEMA)
         addresses = run.street_nodes.select(BATCH, "state_key", "zip_code", "city", "street").join(pending, BATCH)
         addr_first = addresses.groupBy("state_key", "zip_code", "city", "street").agg(
             F.min_by(F.struct(BATCH, "apply_order"), "apply_order").alias("_f")
@@ -192,23 +267,23 @@ class Warehouse:
         ).select("state_key", "city", "street", (F.coalesce("_top", F.lit(0)) + F.col("_n")).alias("street_no"))
         streets = streets_known.unionByName(streets_new)
         new_places = addr_new.join(cities, ["state_key", "city"], "inner").join(streets, ["state_key", "city", "street"], "inner")
-        self._write_partitions(
-            new_places.select(BATCH, "state_key", "zip_code", "city", "street", "city_no", "street_no"), "places"
+        self._write(
+            new_places.select(BATCH, "state_key", "zip_code", "city", "street", "city_no", "street_no"), "places", attempt
         )
 
-        # Days: calendar nodes are natural ids already.
+    def _add_days(self, run: BatchRun, pending: DataFrame, attempt: str) -> None:
+        """Append calendar nodes not stored yet; their ids are natural ones."""
         days = build_time_dimension(run.normalized.join(run.fact.select(BATCH, ROW), [BATCH, ROW], "left_semi"))
         days = days.join(pending, BATCH)
-        stored_days = self._read("days", f"{BATCH} long, node_id string, node_label string, level int, parent_id string")
-        stored_days = stored_days.join(visible, BATCH, "left_semi")
+        stored_days = self._read("days", DAYS_SCHEMA)
         day_first = days.groupBy("node_id", "node_label", "level", "parent_id").agg(
             F.min_by(F.col(BATCH), F.col("apply_order")).alias(BATCH)
         )
         new_days = day_first.join(stored_days.select("node_id"), "node_id", "left_anti")
-        self._write_partitions(new_days.select(BATCH, "node_id", "node_label", "level", "parent_id"), "days")
+        self._write(new_days.select(BATCH, "node_id", "node_label", "level", "parent_id"), "days", attempt)
 
     def _stored_versions(self) -> DataFrame:
-        return self._read("versions", VERSIONS_SCHEMA).join(self.published().select(BATCH), BATCH, "left_semi")
+        return self._read("versions", VERSIONS_SCHEMA)
 
     def product_versions(self) -> DataFrame:
         """Every price version; a product's last one is active, its first one is flagged 'I' and later ones 'U'."""
@@ -227,19 +302,15 @@ class Warehouse:
 
     def reports(self) -> DataFrame:
         """Rows per stage of every published call."""
-        return self._read("reports", REPORT_SCHEMA).join(self.published().select(BATCH), BATCH, "left_semi")
+        return self._read("reports", REPORT_SCHEMA)
 
     def dimensions(self) -> DataFrame:
         """Products, place nodes and calendar nodes, with the call that first stored each."""
         visible = self.published()
         first_call = F.min_by(BATCH, "apply_order").alias(BATCH)
         products = self._stored_versions().join(visible, BATCH).groupBy("product_id", "product_name").agg(first_call)
-        places = self._read(
-            "places", f"{BATCH} long, state_key string, zip_code string, city string, street string, city_no long, street_no long"
-        ).join(visible, BATCH)
-        days = self._read("days", f"{BATCH} long, node_id string, node_label string, level int, parent_id string").join(
-            visible, BATCH, "left_semi"
-        )
+        places = self._read("places", PLACES_SCHEMA).join(visible, BATCH)
+        days = self._read("days", DAYS_SCHEMA)
         s, z, c, t = (F.col(x) for x in ("state_key", "zip_code", "city", "street"))
         zip_id = F.concat(s, z)
         city_id = F.concat(zip_id, F.lit("C"), F.col("city_no").cast("string"))
@@ -297,9 +368,37 @@ class Warehouse:
     def refresh_cube(self) -> DataFrame:
         """Replace the stored cube with one over all stored sales; returns it."""
         sales = self.sales()
-        cube = cube_sums(sales, sales, dims=["product_name", "time_id", "location_name"], keys=())
+        cube = cube_sums(sales, sales, dims=CUBE_DIMENSIONS, keys=())
         cube.write.mode("overwrite").parquet(self._path("cube"))
-        return self._read("cube", "product_name string, time_id string, location_name string, total_sales_sum decimal(31,2)")
+        schema = ", ".join([*[f"{d} string" for d in CUBE_DIMENSIONS], "total_sales_sum decimal(31,2)"])
+        return self.spark.read.schema(schema).parquet(self._path("cube"))
+
+    def maintain_catalog(self, requests: DataFrame | None = None) -> None:
+        """Store catalog requests not stored before, and the product table that all calls and requests lead to.
+
+        Requests take effect at their own time, between the calls made before
+        and after them. Later loads bring the product table up to date.
+        """
+        attempts, attempt = self._attempts("catalog"), self._new_attempt("catalog")
+        known = self._read("requests", REQUESTS_SCHEMA, attempts)
+        new = known.limit(0) if requests is None else requests.select(*known.columns).join(known, "seq", "left_anti")
+        self._write(new, "requests", attempt)
+        every = self._read("requests", REQUESTS_SCHEMA, [*attempts, attempt])
+        calls = self.published().select(BATCH, F.col("first_uploaded_at").alias("uploaded_at"))
+        products, rejected = merge_histories(calls, self._read("brought", BROUGHT_SCHEMA), every)
+        self._write(products, "products", attempt)
+        self._write(rejected, "rejected", attempt)
+        manifest = os.path.join(self._path("catalog"), f"attempt={attempt}")
+        self.spark.range(1).coalesce(1).write.parquet(manifest)
+
+    def products(self) -> DataFrame:
+        """The product table after all calls and catalog requests, as last stored."""
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PRODUCT_DIMENSION)
+        return self._read("products", schema, self._attempts("catalog")[-1:]).select(*PRODUCT_COLUMNS)
+
+    def rejected_requests(self) -> DataFrame:
+        """Catalog requests that could not be applied, with the reason."""
+        return self._read("rejected", "seq long, reason string", self._attempts("catalog")[-1:])
 
     def _tree(self, dimension: str) -> DataFrame:
         """Nodes of the stored 'time' or 'location' hierarchy, as one batch."""

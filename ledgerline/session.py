@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,3 +70,13 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = os.path.join(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
     df.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def run_together(steps: Sequence[Callable[[], None]]) -> None:
+    """Run independent steps side by side, so that the small jobs of one fill cores that another leaves idle.
+
+    What several steps use has to be stored before. If a step fails, so does this call, once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(step) for step in steps]:
+            running.result()

@@ -82,3 +82,31 @@ def apply_requests(dim, requests, actions):
                      last_update_date=q["requested_at"], active_status="Y", action_flag="I")
             )
     return rows, rejected
+
+
+def _set_flags(rows):
+    for product in {r["product_id"] for r in rows}:
+        own = sorted((r for r in rows if r["product_id"] == product), key=lambda r: (r["last_update_date"], _num(r["product_key"], "PK_")))
+        for r in own:
+            r["active_status"] = "Y" if r is own[-1] else "N"
+            r["action_flag"] = "I" if r is own[0] else "U"
+
+
+def apply_calls_and_requests(calls, requests):
+    """Calls are (time, load_id, price versions of the batch in key order); a call comes before requests of its time."""
+    events = [(at, 0, load, versions) for at, load, versions in calls] + [(q["requested_at"], 1, q["seq"], q) for q in requests]
+    rows, rejected = [], []
+    for _, is_request, _, event in sorted(events, key=lambda e: e[:3]):
+        if is_request:
+            rows, refused = apply_requests(rows, [event], ("change_price", "add_product"))
+            rejected += refused
+            continue
+        new = [v for v in event if not any((r["product_name"], r["price_each"]) == (v["product_name"], v["price_each"]) for r in rows)]
+        ids = {r["product_name"]: r["product_id"] for r in rows}
+        top = max((_num(i, "PID_") for i in ids.values()), default=0)
+        for n, name in enumerate(sorted({v["product_name"] for v in new} - set(ids)), top + 1):
+            ids[name] = _fmt("PID_", n)
+        top = max((_num(r["product_key"], "PK_") for r in rows), default=0)
+        rows += [{**v, "product_key": _fmt("PK_", n), "product_id": ids[v["product_name"]]} for n, v in enumerate(new, top + 1)]
+        _set_flags(rows)
+    return rows, rejected
