@@ -10,9 +10,12 @@ at once:
 * a running total over all requests in time order gives each new version its
   key, and each new product its id.
 
-An edit may name a key that an earlier edit created. Such keys are only known
-once earlier creations are numbered, so edits are re-applied until the set of
-versioning edits no longer changes; each round is one set-based pass.
+An edit may name a key that an earlier edit created, and which edit that is
+depends on how many versions were opened before. So the edits that open a
+version are guessed first, and edits are re-applied to the versions that follow
+from the guess until it proves right. Whether an edit opens a version depends on
+earlier edits only, so there is one right answer, and every pass settles at
+least one more edit; edits that name ever newer keys are all guessed right.
 """
 
 from __future__ import annotations
@@ -55,34 +58,39 @@ def edit_version_prices(dim: DataFrame, edits: DataFrame) -> tuple[DataFrame, Da
         name="e_no",
     )
     ordered = materialize(ordered)
-    base_targets = dim.withColumn("created_no", F.lit(0).cast("long"))
-    created = None
-    previous = None
+    row = ["product_key", "price_each", "active_status", "created_no"]
+    existing = dim.withColumn("created_no", F.lit(0).cast("long")).select(*row)
+
+    def opening(applied: DataFrame) -> DataFrame:
+        return applied.where(F.col("e_no") == F.col("e_star")).select(*ordered.columns)
+
+    # The guess: of the edits that name a key not used yet, the first one of each key opens a version.
+    first = Window.partitionBy("product_key").orderBy("e_no")
+    newer = ordered.where(key_number(F.col("product_key"), VERSION_KEY_PREFIX) > base_max)
+    newer = newer.withColumn("_nth", F.row_number().over(first)).where("_nth = 1 and new_price is not null")
+    openers = materialize(opening(_fold_edits(existing, ordered)).unionByName(newer.drop("_nth")))
     while True:
-        targets = base_targets if created is None else base_targets.unionByName(created)
-        applied = _fold_edits(targets, ordered)
-        versioning = applied.where(F.col("e_no") == F.col("e_star")).select(
-            "e_no", "product_key", "product_id", "product_name", "new_price", "edited_at"
-        )
-        numbered = number_rows(versioning, ["e_no"], name="_j")
-        new_rows = numbered.select(
+        created = number_rows(openers, ["e_no"], name="_j").select(
             format_key(VERSION_KEY_PREFIX, F.lit(base_max) + F.col("_j")).alias("product_key"),
-            "product_id",
-            "product_name",
+            F.col("product_key").alias("edited_key"),
             F.col("new_price").cast("decimal(10,2)").alias("price_each"),
             F.col("edited_at").alias("last_update_date"),
             F.lit("Y").alias("active_status"),
             F.lit("U").alias("action_flag"),
             F.col("e_no").alias("created_no"),
         )
-        new_rows = materialize(new_rows)
-        signature = new_rows.select("product_key", "created_no")
-        if previous is not None and signature.exceptAll(previous).isEmpty() and previous.exceptAll(signature).isEmpty():
+        created = materialize(created)
+        applied = materialize(_fold_edits(existing.unionByName(created.select(*row)), ordered))
+        found = opening(applied)
+        changed = found.join(openers, "e_no", "left_anti").select("e_no").union(openers.join(found, "e_no", "left_anti").select("e_no"))
+        if changed.isEmpty():
             break
-        previous = signature
-        created = new_rows
-    targets = base_targets if created is None else base_targets.unionByName(created)
-    applied = _fold_edits(targets, ordered)
+        openers = materialize(found)
+    # New versions take id and name from the row at the start of their chain of edits.
+    starts = _chain_starts(created.select("product_key", F.col("edited_key").alias("start")))
+    named = dim.select(F.col("product_key").alias("start"), "product_id", "product_name")
+    new_rows = created.drop("edited_key", "created_no").join(starts, "product_key").join(named, "start")
+    targets = dim.unionByName(new_rows.select(*PRODUCT_COLUMNS))
     per_key = applied.groupBy("product_key").agg(
         F.max("e_star").alias("e_star"),
         F.max_by("new_price", "e_no").alias("last_price"),
@@ -111,6 +119,16 @@ def edit_version_prices(dim: DataFrame, edits: DataFrame) -> tuple[DataFrame, Da
     return final, rejected
 
 
+def _chain_starts(links: DataFrame) -> DataFrame:
+    """Follow links (product_key, start) to their ends; every round doubles the steps that each has gone."""
+    while True:
+        links = materialize(links)
+        onward = links.select(F.col("product_key").alias("start"), F.col("start").alias("further"))
+        if links.join(onward, "start", "left_semi").isEmpty():
+            return links
+        links = links.join(onward, "start", "left").select("product_key", F.coalesce("further", "start").alias("start"))
+
+
 def _fold_edits(targets: DataFrame, ordered: DataFrame) -> DataFrame:
     """Edits joined to the row they find (existing at their time), with the price each finds.
 
@@ -118,9 +136,7 @@ def _fold_edits(targets: DataFrame, ordered: DataFrame) -> DataFrame:
     the found and new prices differ, both non-NULL. Later edits of that key
     overwrite the closed row in place.
     """
-    t = targets.select(
-        "product_key", "product_id", "product_name", F.col("price_each").alias("row_price"), "active_status", "created_no"
-    )
+    t = targets.select("product_key", F.col("price_each").alias("row_price"), "active_status", "created_no")
     applied = ordered.join(t, "product_key", "inner").where(F.col("e_no") > F.col("created_no"))
     w = Window.partitionBy("product_key").orderBy("e_no")
     prev = F.when(F.row_number().over(w) == 1, F.col("row_price")).otherwise(F.lag("new_price").over(w))
