@@ -71,7 +71,7 @@ def test_batch_and_stream_agree(spark, tmp_path):
     batch_wh.load(lines, uploads)
     out = tempfile.mkdtemp(prefix="stream-")
     streamed = streams.load_uploads_stream(
-        spark.read.parquet(folder + "/order_lines.parquet"), streams.file_stream(spark, folder, "uploads"), out
+        spark.read.parquet(folder + "/order_lines.parquet"), streams.file_stream(spark, folder, "uploads"), out, ended=True
     )
     assert sorted(tuple(r) for r in streamed.collect()) == _sales(batch_wh)
 
@@ -94,6 +94,24 @@ def test_dedupe_stream_survives_restart(spark):
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
 
 
+def test_stream_jobs_go_on_where_they_stopped(spark, tmp_path):
+    # Invented uploads: the second one arrives while the job is stopped, days after the first.
+    lines, uploads = _tables(spark)
+    tables, kept = str(tmp_path / "tables"), str(tmp_path / "kept")
+    lines.where("line_id < 100").write.parquet(tables + "/order_lines.parquet")
+    uploads.where("upload_id = 1").write.parquet(tables + "/uploads.parquet")
+    jobs = (streams.stream_dedupe_lines, streams.stream_quarantine_counts, streams.stream_daily_revenue)
+    before = [job(spark, tables, f"{kept}-{job.__name__}").collect() for job in jobs]
+    assert streams.stream_load_uploads(spark, tables, kept).isEmpty()  # the call may still get files
+    lines.where("line_id >= 100").write.mode("append").parquet(tables + "/order_lines.parquet")
+    uploads.where("upload_id = 2").write.mode("append").parquet(tables + "/uploads.parquet")
+    for job, earlier in zip(jobs, before, strict=True):
+        resumed = sorted(map(str, job(spark, tables, f"{kept}-{job.__name__}").collect()))
+        assert resumed == sorted(map(str, job(spark, tables).collect())) != sorted(map(str, earlier))
+    assert {r.load_id for r in streams.stream_load_uploads(spark, tables, kept).collect()} == {1}
+    assert {r.load_id for r in streams.stream_load_uploads(spark, tables, kept, ended=True).collect()} == {1, 2}
+
+
 def test_groups_of_calls_store_the_same_versions_slices_and_totals(spark):
     lines, uploads = _tables(spark)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
@@ -138,7 +156,7 @@ def test_interleaved_uploads_are_loaded_once_or_listed(spark):
         spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder + "/uploads.parquet")
         if at >= 2:
             stream = streams.file_stream(spark, folder, "uploads")
-            streams.load_uploads_stream(lines, stream, out, ended=False)
+            streams.load_uploads_stream(lines, stream, out)
     wh = Warehouse(spark, out + "/warehouse")
     assert {r.load_id for r in wh.published().collect()} == {1, 2}
     assert {r.load_id for r in wh.sales().where("product_name = 'Adapter'").collect()} == {1}
