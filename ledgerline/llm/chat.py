@@ -31,6 +31,11 @@ def escape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
 
 
+def _escape_part(text: Column) -> Column:
+    """A text part also guards a leading bar, which could end a control string that the part before it began."""
+    return F.when(text.startswith("|"), F.concat(F.lit("\\"), escape(text))).otherwise(escape(text))
+
+
 def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
@@ -55,7 +60,7 @@ def visit_part(part: Column) -> Column:
     for kind, each in ATTACHMENT_TOKENS.items():
         tokens = F.when(part["type"] == kind, F.ceil(F.coalesce(part["units"], F.lit(1.0)) * each)).otherwise(tokens)
     placeholder = F.concat(F.lit("<|"), part["type"], F.lit("|>"))
-    content = F.when(tokens.isNotNull(), placeholder).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+    content = F.when(tokens.isNotNull(), placeholder).otherwise(_escape_part(F.coalesce(part["text"], F.lit(""))))
     return F.struct(content.alias("content"), part["type"].alias("type"), part["uri"].alias("uri"), tokens.alias("tokens"))
 
 
