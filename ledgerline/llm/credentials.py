@@ -27,11 +27,13 @@ FORMS = (
 )
 GUESSED = "password"
 
-# What may stand before the colon or equals sign of a password, and the password after it.
-CONTEXTS = (
-    (re.compile(r"""(?ai:password|passwd|passphrase|pwd|secret|token|api_?key|credential|login)["']?\s{0,4}$"""), re.compile(r"""\s{0,4}["']?([^\s"'<>,;]{6,})""")),
-    (re.compile(r"://[^\s:/@]{1,64}$"), re.compile(r"([^\s:/@]{6,})(?=@)")),
+# What may stand before the colon or equals sign of a password, and the password after it: after a word, or in the login of a URL.
+AFTER_WORD = (
+    re.compile(r"""(?ai:password|passwd|passphrase|pwd|secret|token|api_?key|credential|login)["']?\s{0,4}$"""),
+    re.compile(r"""\s{0,4}["']?([^\s"'<>,;]{6,})"""),
 )
+IN_LOGIN = re.compile(r"://[^\s:/@]{1,64}$"), re.compile(r"([^\s:/@]{6,})(?=@)")
+LEAST_CHARS = 6
 CONTEXT_CHARS = 72
 
 # Guesses, as a power of ten, from which a password counts as a secret.
@@ -53,6 +55,9 @@ WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqr
 
 _WORD = re.compile(r"[^\W\d_]{3,}")
 _DATE = re.compile(r"(?=((?:19|20)\d\d(?:[-/.]?\d{1,2}[-/.]?\d{1,2})?|\d{1,2}[-/.]?\d{1,2}[-/.]?(?:19|20)?\d\d))")
+# Scripts beyond ASCII often write whole sentences without a space; such text is no password.
+_FOREIGN = re.compile(r"[^\x00-\x7F]{2,}")
+FOREIGN_TEXT = 0.3
 _REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
 
 
@@ -87,14 +92,14 @@ def _character_cost(c: str) -> float:
     return 1.0 if c.isdigit() else math.log10(26) if c.isascii() and c.isalpha() else math.log10(33)
 
 
-def guess_cost(value: str) -> float:
-    """Guesses needed for a value, as a power of ten, by its cheapest segmentation."""
+def guess_costs(run: str) -> list[float]:
+    """Guesses needed for run[i:] at every i, as a power of ten, each by its cheapest segmentation."""
     pieces: dict[int, list[tuple[int, float]]] = {}
 
     def offer(start: int, end: int, cost: float) -> None:
-        pieces.setdefault(end, []).append((start, cost))
+        pieces.setdefault(start, []).append((end, cost))
 
-    for m in _WORD.finditer(value):
+    for m in _WORD.finditer(run):
         # Only known words are cheap; all other letters cost as much as trying them out.
         for i in range(len(m[0])):
             for j in range(i + 2, min(len(m[0]), i + LONGEST_WORD) + 1):
@@ -103,20 +108,30 @@ def guess_cost(value: str) -> float:
                 if word in WORD_COST or word in WORDS:
                     case = 0.0 if part == word else 0.3 if part in (word.upper(), word.capitalize()) else 0.3 * len(word)
                     offer(m.start() + i, m.start() + j, WORD_COST.get(word, OTHER_WORD) + case)
-    for m in _DATE.finditer(value):
+    for m in _DATE.finditer(run):
         offer(m.start(), m.end(1), math.log10(366 * 100) if m.end(1) - m.start() > 4 else 2.0)
-    for m in _REPEAT.finditer(value):
+    for m in _REPEAT.finditer(run):
         unit = sum(map(_character_cost, m[1]))
-        offer(m.start(), m.end(), unit + math.log10((m.end() - m.start()) / len(m[1])))
-    for start, end in _walks(value):
-        offer(start, end, 1.5 + math.log10(end - start))
+        for start in range(m.start(), m.end() - len(m[1]), len(m[1])):
+            offer(start, m.end(), unit + math.log10((m.end() - start) / len(m[1])))
+    for first, end in _walks(run):
+        for start in range(first, end - 2):
+            offer(start, end, 1.5 + math.log10(end - start))
+    for m in _FOREIGN.finditer(run):
+        for start in range(m.start(), m.end() - 1):
+            offer(start, m.end(), FOREIGN_TEXT)
+
+    best = [0.0] * (len(run) + 1)
+    for start in reversed(range(len(run))):
+        best[start] = best[start + 1] + _character_cost(run[start])
+        for end, cost in pieces.get(start, ()):
+            best[start] = min(best[start], best[end] + cost)
+    return best
+
 
-    best = [0.0] * (len(value) + 1)
-    for end in range(1, len(value) + 1):
-        best[end] = best[end - 1] + _character_cost(value[end - 1])
-        for start, cost in pieces.get(end, ()):
-            best[end] = min(best[end], best[start] + cost)
-    return best[-1]
+def guess_cost(value: str) -> float:
+    """Guesses needed for a value, as a power of ten, by its cheapest segmentation."""
+    return guess_costs(value)[0]
 
 
 # Where a password may follow.
@@ -132,14 +147,21 @@ def find_secrets(text: str) -> list[Secret]:
             if m.end() - value >= least:
                 found.append((m.start(), order, Secret(kind, m.start(), m.end(), value)))
     covered = {s.end for _, _, s in found}
+    # The last unbroken run with a password in it: later signs in the same run share its end and costs.
+    first, last, costs = 0, 0, [0.0]
     for sign in _SIGN.finditer(text):
-        before = text[max(0, sign.start() - CONTEXT_CHARS) : sign.start()]
-        for context, value in CONTEXTS:
-            if context.search(before) and (m := value.match(text, sign.end())):
-                start, end = m.span(1)
-                if end not in covered and guess_cost(m[1]) >= COSTLY:
-                    found.append((start, len(FORMS), Secret(GUESSED, start, end, start)))
-                    break
+        before, at = text[max(0, sign.start() - CONTEXT_CHARS) : sign.start()], sign.end()
+        if AFTER_WORD[0].search(before):
+            if not first <= at < last and (m := AFTER_WORD[1].match(text, at)):
+                (first, last), costs = m.span(1), guess_costs(m[1])
+                at = first
+            if first <= at <= last - LEAST_CHARS and last not in covered and costs[at - first] >= COSTLY:
+                found.append((at, len(FORMS), Secret(GUESSED, at, last, at)))
+                continue
+        if IN_LOGIN[0].search(before) and (m := IN_LOGIN[1].match(text, sign.end())):
+            start, end = m.span(1)
+            if end not in covered and guess_cost(m[1]) >= COSTLY:
+                found.append((start, len(FORMS), Secret(GUESSED, start, end, start)))
     return [secret for _, _, secret in sorted(found, key=lambda f: f[:2])]
 
 
