@@ -13,36 +13,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.whole_numbers import all_finite, as_long, exact_products, rows_of, scaled
+
 SHARD_ROWS = 4096
 QUERY_ROWS = 1024
 # Pruning is tried again after so many terms.
 STEP = 8
 
-# Weights beyond this could make a score overflow a long.
-MOST_WEIGHT = 2**28
-
-
-def integer_weights(embedding: Column, scale: int) -> Column:
-    """floor(scale * x) of every component x, as double; NULL for vectors that take no part.
-
-    Those are NULL vectors, vectors without components, and vectors with a
-    component that is NULL, not finite, or beyond MOST_WEIGHT once scaled.
-    """
-    scaled = F.transform(embedding, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    usable = F.forall(
-        embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) * scale < MOST_WEIGHT)
-    )
-    return F.when(usable & (F.size(embedding) > 0), scaled)
-
 
 def best_of_shard(queries: np.ndarray, own: np.ndarray, weights: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query row its k best vectors of a shard, as (row, positions, scores), ties to smaller ids.
 
     `ids` ascend; `own` holds each query's id, which never answers itself. Scores
-    are sums of whole numbers below 2^53, so doubles hold them exactly.
+    are whole numbers that doubles hold exactly.
     """
     terms = np.ascontiguousarray(weights.T)
     low, high = terms.min(axis=1), terms.max(axis=1)
@@ -79,13 +65,14 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int
 
     Both have vec_id and embedding. Returns query_id, rank (from 1), vec_id and
     score; ties go to the smaller vec_id. A query's own vec_id is no candidate.
-    Vectors are compared only with queries of as many components. Rows without
-    a vec_id, and vectors that integer_weights refuses, take no part. Repeated
-    query rows count once; a vec_id that `vectors` repeats may appear repeatedly.
+    Components are scaled and rounded down first. Vectors are compared only with
+    queries of as many components. Rows without a vec_id, and vectors that are
+    empty or hold a NULL or non-finite component, take no part. Repeated query
+    rows count once; a vec_id that `vectors` repeats may appear repeatedly.
+    Scores that a long cannot hold are returned as the nearest long.
     """
     vectors, queries = (
-        df.select(F.col("vec_id").cast("long").alias("vec_id"), integer_weights(F.col("embedding"), scale).alias("weights"))
-        .where("vec_id is not null and weights is not null")
+        df.where(all_finite(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
         for df in (vectors, queries)
     )
     queries = queries.distinct()
@@ -96,10 +83,10 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int
         """Rows of df in a part of their own, repeated for every part of the other side."""
         return df.select(
             "vec_id",
-            "weights",
+            "embedding",
             F.pmod(F.xxhash64("vec_id", F.lit(role)), F.lit(own)).cast("int").alias(own_name),
             F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other_name),
-            F.size("weights").alias("dimensions"),
+            F.size("embedding").alias("dimensions"),
             F.lit(role).alias("role"),
         )
 
@@ -107,14 +94,20 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
-        role, ids = table["role"].to_numpy(), table["vec_id"].to_numpy()
-        weights = table["weights"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
-        asked = role == 1
+        role, ids, raw = table["role"].to_numpy(), table["vec_id"].to_numpy(), rows_of(table["embedding"])
+        weights, long = scaled(raw, scale)
+        asked, kept = role == 1, role == 0
         found = []
-        if asked.any() and not asked.all():
-            own, kept = ids[asked], ids[~asked]
-            for row, at, scores in best_of_shard(weights[asked], own, weights[~asked], kept, k):
-                found.append((np.full(len(at), own[row]), kept[at], scores.astype(np.int64)))
+        if (asked & ~long).any() and (kept & ~long).any():
+            own, others = ids[asked & ~long], ids[kept & ~long]
+            for row, at, scores in best_of_shard(weights[asked & ~long], own, weights[kept & ~long], others, k):
+                found.append((np.full(len(at), own[row]), others[at], scores.astype(np.int64)))
+        # Very long vectors are rare; their products are summed as whole numbers of any size.
+        for query in np.flatnonzero(asked & (long | (kept & long).any())):
+            at = np.flatnonzero(kept & (long | long[query]) & (ids != ids[query]))
+            scores = exact_products(raw[at], raw[query], scale)
+            best = sorted(range(len(at)), key=lambda i: (-scores[i], i))[:k]
+            found.append((np.full(len(best), ids[query]), ids[at[best]], np.array([as_long(scores[i]) for i in best], np.int64)))
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 

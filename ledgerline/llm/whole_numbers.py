@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Products of two vectors shorter than this stay below 2^52, where doubles hold whole numbers exactly.
-LONG = 2.0**26
+# Products of two vectors shorter than this, and usual bounds on them, stay where doubles hold whole numbers exactly.
+LONG = 2.0**24
 MOST = 2**63 - 1
 
 
