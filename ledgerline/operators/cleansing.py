@@ -75,12 +75,13 @@ def drop_duplicate_groups(sized: DataFrame) -> DataFrame:
 
 
 def split_unique_orders(working: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(unique, colliding): working lines whose id text is now unique in the batch, and the rest."""
-    counts = working.groupBy(BATCH, "order_id").agg(F.count(F.lit(1)).alias("_id_rows"))
-    sized = working.join(counts, [BATCH, "order_id"], "inner")
-    unique = sized.where(F.col("_id_rows") == 1).drop("_id_rows")
-    colliding = sized.where(F.col("_id_rows") > 1).drop("_id_rows")
-    return unique, colliding
+    """(unique, colliding): working lines whose id text is now unique in the batch, and the rest.
+
+    Lines are told apart by their position, not their id, so an id that many lines share is no join key.
+    """
+    per_id = working.groupBy(BATCH, "order_id").agg(F.count(F.lit(1)).alias("_id_rows"), F.min(ROW).alias(ROW))
+    alone = per_id.where("_id_rows = 1").select(BATCH, ROW)
+    return working.join(alone, [BATCH, ROW], "left_semi"), working.join(alone, [BATCH, ROW], "left_anti")
 
 
 def largest_clean_id(*accepted: DataFrame) -> DataFrame:

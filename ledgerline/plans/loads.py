@@ -18,7 +18,7 @@ from ledgerline.operators.numbering import number_rows, prior_max
 from ledgerline.plans.batch import BatchRun
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import BATCH, NODE_COLUMNS, ROW, TEXT_FIELDS
-from ledgerline.session import run_together
+from ledgerline.session import passing_tables, run_together
 from ledgerline.sources import landing as landing_src
 from ledgerline.sources.csv import MALFORMED, read_sales_csv, split_malformed
 from ledgerline.sources.outputs import output_folder, write_by
@@ -81,7 +81,8 @@ def load_batches(spark: SparkSession, tables: str, folder: str | None = None) ->
 
     Every stage of every call is written under `folder` (a new output folder by default).
     """
-    return _load(upload_run(spark, tables), folder or output_folder(spark, "load_batches"))
+    with passing_tables(spark):
+        return _load(upload_run(spark, tables), folder or output_folder(spark, "load_batches"))
 
 
 def load_exports(spark: SparkSession, exports: str | Sequence[str], uploads: DataFrame, folder: str | None = None) -> DataFrame:
@@ -89,11 +90,12 @@ def load_exports(spark: SparkSession, exports: str | Sequence[str], uploads: Dat
 
     Records without exactly six fields are quarantined with their text and change nothing else.
     """
-    lines, malformed = split_malformed(read_sales_csv(spark, exports))
-    run = BatchRun(landing_src.upload_batches(lines, uploads), batches=uploads)
-    # What cannot be read is set aside in every call that names its file.
-    aside = landing_src.upload_batches(malformed, uploads, [MALFORMED])
-    return _load(run, folder or output_folder(spark, "load_exports"), aside.drop("file_name", "line_no"))
+    with passing_tables(spark):
+        lines, malformed = split_malformed(read_sales_csv(spark, exports))
+        run = BatchRun(landing_src.upload_batches(lines, uploads), batches=uploads)
+        # What cannot be read is set aside in every call that names its file.
+        aside = landing_src.upload_batches(malformed, uploads, [MALFORMED]).drop("file_name", "line_no")
+        return _load(run, folder or output_folder(spark, "load_exports"), aside)
 
 
 REPORT_STAGES = [

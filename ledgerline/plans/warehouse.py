@@ -37,7 +37,7 @@ from ledgerline.operators.numbering import number_rows
 from ledgerline.operators.slicing import slice_cells
 from ledgerline.plans.batch import BatchRun
 from ledgerline.schemas import BATCH, PRODUCT_COLUMNS, PRODUCT_DIMENSION, ROW
-from ledgerline.session import materialize, run_together
+from ledgerline.session import materialize, passing_tables, run_together
 from ledgerline.sources import landing as landing_src
 from ledgerline.sources.outputs import file_paths, path_exists, write_by
 
@@ -143,7 +143,8 @@ class Warehouse:
         calls = waiting.count()
         for first in range(0, calls, calls_per_group):
             group = waiting.where(F.col("_n").between(first + 1, first + calls_per_group)).drop("_n")
-            self._publish(order_lines, uploads.join(group.select(BATCH), BATCH, "left_semi"), group)
+            with passing_tables(self.spark):
+                self._publish(order_lines, uploads.join(group.select(BATCH), BATCH, "left_semi"), group)
         if calls and self._attempts("catalog"):
             self.maintain_catalog()
 
@@ -385,9 +386,10 @@ class Warehouse:
         self._write(new, "requests", attempt)
         every = self._read("requests", REQUESTS_SCHEMA, [*attempts, attempt])
         calls = self.published().select(BATCH, F.col("first_uploaded_at").alias("uploaded_at"))
-        products, rejected = merge_histories(calls, self._read("brought", BROUGHT_SCHEMA), every)
-        self._write(products, "products", attempt)
-        self._write(rejected, "rejected", attempt)
+        with passing_tables(self.spark):
+            products, rejected = merge_histories(calls, self._read("brought", BROUGHT_SCHEMA), every)
+            self._write(products, "products", attempt)
+            self._write(rejected, "rejected", attempt)
         manifest = os.path.join(self._path("catalog"), f"attempt={attempt}")
         self.spark.range(1).coalesce(1).write.parquet(manifest)
 

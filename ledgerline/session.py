@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,16 +60,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+# Folders of the tables stored since the innermost `passing_tables` began.
+_stored: ContextVar[list[str] | None] = ContextVar("stored_tables", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what `materialize` stores inside this block when the block ends.
+
+    For jobs whose results are stored elsewhere by then: DataFrames that still
+    read such a table cannot be used afterwards.
+    """
+    folders: list[str] = []
+    outer = _stored.set(folders)
+    try:
+        yield
+    finally:
+        _stored.reset(outer)
+        for folder in folders:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame, passing: bool = True) -> DataFrame:
     """Write df as a Parquet table in the checkpoint folder and read it back, cutting its lineage.
 
     Used where a result feeds several later stages, or where positions assigned
     inside tasks must not change if a lost executor forces a recomputation.
     One pass writes the table; the read-back scan is columnar, so later stages
-    prune columns and push filters into it.
+    prune columns and push filters into it. Inside `passing_tables` the table is
+    deleted at the end, unless `passing` is False.
     """
     spark = df.sparkSession
     folder = os.path.join(ensure_checkpoint_dir(spark), "tables", uuid.uuid4().hex)
+    if passing and (folders := _stored.get()) is not None:
+        folders.append(folder)
     df.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
@@ -78,5 +105,5 @@ def run_together(steps: Sequence[Callable[[], None]]) -> None:
     What several steps use has to be stored before. If a step fails, so does this call, once all have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        for running in [pool.submit(step) for step in steps]:
+        for running in [pool.submit(copy_context().run, step) for step in steps]:
             running.result()

@@ -14,6 +14,7 @@ from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import BATCH, TEXT_FIELDS
 from ledgerline.sources import landing
 from ledgerline.sources.csv import read_sales_csv, split_malformed
+from ledgerline.sources.outputs import file_paths
 from ledgerline.streaming import streams
 
 # Invented second batch: one new product at a new street.
@@ -222,6 +223,11 @@ def test_csv_exports_load_like_the_lines_they_hold(spark, tmp_path):
     )
     expected = BatchRun(landing.upload_batches(lines, uploads), batches=uploads).fact.select(BATCH, *FACT_COLUMNS).collect()
     assert len(expected) == 6
+
+    def tables_stored():
+        return len(file_paths(spark, spark.sparkContext.getCheckpointDir() + "/tables/*"))
+
+    before = tables_stored()
     for attempt in ("first", "second"):
         folder = str(tmp_path.parent / f"{tmp_path.name}-{attempt}")
         fact = load_exports(spark, str(tmp_path), uploads, folder)
@@ -229,6 +235,7 @@ def test_csv_exports_load_like_the_lines_they_hold(spark, tmp_path):
         aside = spark.read.parquet(folder + "/quarantine").where("reason = 'malformed'")
         assert aside.groupBy("load_id").count().orderBy("load_id").collect() == [(7, 2), (8, 2)]
         assert spark.read.parquet(folder + "/load_report").where("stage = 'invalid_malformed'").agg(F.sum("rows")).first()[0] == 4
+        assert tables_stored() == before  # no intermediate table remains
         # One file for each stage and call, however many tasks wrote it.
         assert len(list(Path(folder, "fact").glob("*/*.parquet"))) == 2
 
