@@ -18,7 +18,7 @@ from ledgerline.llm.mixing import mix_sources
 from ledgerline.llm.near_duplicates import near_duplicates
 from ledgerline.llm.piece_encoding import PieceEncoder, encode_texts, model_path
 from ledgerline.llm.quality import learn_quality, quality_score
-from ledgerline.session import materialize
+from ledgerline.session import materialize, passing_tables
 from ledgerline.sources.tables import read_table
 
 
@@ -61,6 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in `sf_dir`: doc_id, source, ids and n_tokens of the mixed corpus."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with passing_tables(spark):  # only the last stage's result stays
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), passing=name != STAGES[-1][0])
     return docs
