@@ -73,27 +73,36 @@ def restricted_cube(fact: DataFrame, required: Sequence[str], keys: Sequence[str
     return summed.select(*keys, *dims, out)
 
 
-def changed_cells(added: DataFrame, before: DataFrame, dims: Sequence[str], load: Sequence[str]) -> DataFrame:
-    """The cells of all groupings of `dims` that each load's added sales belong to, with their sum before and after.
+def changed_cells(sales: DataFrame, before: DataFrame, dims: Sequence[str], load: Sequence[str], sign: int = 1) -> DataFrame:
+    """The cells of all groupings of `dims` that each load's sales belong to, with their sum before and after.
 
     `load` names the columns that tell loads apart, the last one being their
-    order; `before` holds the cells' total_sales_sum ahead of the first load. The
-    result adds `added_sales`, `old_sum` and `new_sum`; a sum is NULL where
-    nothing, or only NULL, has been summed.
+    order; `before` holds the cells' total_sales_sum and valued_sales (the sales
+    with a total) ahead of the first load. With `sign` -1 the sales leave the cells
+    instead of joining them. The result adds `added_sales` and `added_values`, both
+    signed, and `old_sum` and `new_sum`; a sum is NULL where nothing, or only NULL,
+    has been summed.
     """
-    sums = [F.count(F.lit(1)).alias("added_sales"), F.sum("total_sales").cast("decimal(31,2)").alias("added")]
-    finest = added.groupBy(*load, *dims).agg(*sums)
+    counts = {"added_sales": F.count(F.lit(1)), "added_values": F.count("total_sales")}
+    finest = sales.groupBy(*load, *dims).agg(
+        *[(F.lit(sign) * count).alias(name) for name, count in counts.items()],
+        (F.lit(sign) * F.sum("total_sales")).cast("decimal(31,2)").alias("added"),
+    )
     sets = [[*load, *some] for some in [*_nonempty_subsets(dims), []]]
     cells = finest.groupingSets(sets, *load, *dims).agg(
-        F.sum("added_sales").alias("added_sales"), F.sum("added").cast("decimal(31,2)").alias("added")
+        *[F.sum(name).alias(name) for name in counts], F.sum("added").cast("decimal(31,2)").alias("added")
+    )
+    known = before.select(
+        *[F.col(d).alias(f"_{d}") for d in dims], F.col("total_sales_sum").alias("_before"), F.col("valued_sales").alias("_valued")
     )
-    known = before.select(*[F.col(d).alias(f"_{d}") for d in dims], F.col("total_sales_sum").alias("_before"))
     cells = cells.join(known, [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in dims], "left")
     in_order = Window.partitionBy(*dims).orderBy(load[-1])
 
-    def so_far(last: int) -> Column:
-        summed = F.sum("added").over(in_order.rowsBetween(Window.unboundedPreceding, last))
-        total = F.coalesce("_before", F.lit(0)) + F.coalesce(summed, F.lit(0))
-        return F.when(F.coalesce("_before", summed).isNotNull(), total).cast("decimal(31,2)")
+    def so_far(start: str, change: str, last: int) -> Column:
+        changed = F.sum(change).over(in_order.rowsBetween(Window.unboundedPreceding, last))
+        return F.coalesce(start, F.lit(0)) + F.coalesce(changed, F.lit(0))
+
+    def sum_at(last: int) -> Column:
+        return F.when(so_far("_valued", "added_values", last) > 0, so_far("_before", "added", last)).cast("decimal(31,2)")
 
-    return cells.select(*load, *dims, "added_sales", so_far(-1).alias("old_sum"), so_far(0).alias("new_sum"))
+    return cells.select(*load, *dims, *counts, sum_at(-1).alias("old_sum"), sum_at(0).alias("new_sum"))

@@ -33,6 +33,12 @@ def day_id(parts: DataFrame | None = None) -> Column:
     return F.concat(F.lit("D"), F.col("year"), F.col("halfyear"), F.col("quarter"), F.col("month"), F.col("day"))
 
 
+def day_of(time_id: Column) -> Column:
+    """The date that a day node's id stands for."""
+    year, month, day = (F.substring(time_id, at, size).cast("int") for at, size in ((2, 4), (10, 2), (12, 2)))
+    return F.make_date(year, month, day)
+
+
 def address_parts(address: Column) -> dict[str, Column]:
     """street, city, state, zip_code of 'street, city, STATE zip' ('' when missing).
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import parse_order_date
 from ledgerline.functions.numbers import cast_int, cast_price
 from ledgerline.functions.text import capitalize_words, trim_spaces
-from ledgerline.operators import analytics, cleansing, fact as fact_ops, normalize, numbering, products, routing, slicing
+from ledgerline.operators import addresses, analytics, cleansing, demand, fact as fact_ops, normalize, numbering, products, routing, slicing
 from ledgerline.plans.batch import BatchRun
 from ledgerline.schemas import BATCH, NODE_COLUMNS, PRODUCT_COLUMNS, TEXT_FIELDS
 from ledgerline.sources import landing as landing_src
@@ -490,6 +490,24 @@ def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b")
 
 
+def double_entered_purchases(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases entered more than once with different quantities or prices, and the money at stake."""
+    found = analytics.double_entered_purchases(single_run(spark, tables).cleaned)
+    return found.select(
+        "order_id", "product", "order_date", "purchase_address", "lines", "total_value", "lowest_value", "highest_value"
+    )
+
+
+def price_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods in which each product sold at one price, and how daily sales changed with it."""
+    return demand.price_periods(single_run(spark, tables).cleaned).drop(BATCH)
+
+
+def repair_addresses(spark: SparkSession, tables: str) -> DataFrame:
+    """Each purchase address with the well-written address it means."""
+    return addresses.repair_addresses(single_run(spark, tables).cleaned)
+
+
 def approx_distinct_addresses_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """Lines and estimated distinct purchase addresses per month."""
     return analytics.approx_distinct_addresses_by_month(single_run(spark, tables).cleaned).select(

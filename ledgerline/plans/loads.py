@@ -14,6 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators import demand
 from ledgerline.operators.numbering import number_rows, prior_max
 from ledgerline.plans.batch import BatchRun
 from ledgerline.plans.warehouse import Warehouse
@@ -269,6 +270,37 @@ def sales_added_per_load(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def first_repeated_call(uploads: DataFrame) -> int | None:
+    """The first call one of whose files a later call names again; the very first call if there is none."""
+    order = landing_src.load_order(uploads).select(BATCH, "apply_order")
+    files = uploads.select(BATCH, "file_name").distinct().join(order, BATCH)
+    calls = files.groupBy("file_name").agg(F.min(F.struct("apply_order", BATCH)).alias("first"), F.max("apply_order").alias("last"))
+    again = F.min(F.when(F.col("first.apply_order") < F.col("last"), F.col("first")))
+    return calls.agg(F.coalesce(again, F.min("first"))[BATCH]).first()[0]
+
+
+def withdraw_upload(spark: SparkSession, tables: str, load_id: int | None = None) -> DataFrame:
+    """The sales the warehouse holds after one upload call is taken back, as after a wrong file.
+
+    Without a `load_id`, that is the first call one of whose files a later call brings again.
+    """
+    wh = loaded_warehouse(spark, tables)
+    load_id = first_repeated_call(read_table(spark, tables, "uploads")) if load_id is None else load_id
+    if load_id is not None:
+        wh.withdraw(load_id)
+    return wh.sales().select(BATCH, *WAREHOUSE_SALES)
+
+
+def customer_cohorts(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers by month of first purchase: how many buy again in each later month, and for how much."""
+    return demand.customer_cohorts(loaded_warehouse(spark, tables).sales())
+
+
+def forecast_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """Units of each product expected in each of the coming four weeks, from all sales the warehouse holds."""
+    return demand.forecast_demand(loaded_warehouse(spark, tables).sales())
+
+
 def refresh_cube(spark: SparkSession, tables: str) -> DataFrame:
     """The cube over every sale the warehouse holds, by product name, day and street name."""
     return loaded_warehouse(spark, tables).refresh_cube()

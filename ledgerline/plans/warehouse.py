@@ -5,6 +5,7 @@ group of calls writes folders of its own inside them, `attempt=...`, and
 publishes them by writing one file to the manifest:
 
 * `sales/`: the sales each call added, by natural keys and month;
+* `repeats/`: the sales each call brought that an earlier call had stored;
 * `cells/`: the cube cells those sales changed, from what sum to what;
 * `versions/`, `places/`, `days/`: price versions of products, streets and
   calendar nodes with the call that first brought them, and their ids, which
@@ -19,6 +20,10 @@ publishes them by writing one file to the manifest:
 Readers only see attempts listed in a manifest. What a stopped attempt has left
 behind stays unseen, whatever the next one loads, so a call is never half
 published and never stored twice.
+
+Taking a call back is an attempt too. It lists the call in the manifest as
+withdrawn, which hides the sales stored under it, and stores those that other
+calls also brought under the first of them.
 """
 
 from __future__ import annotations
@@ -54,11 +59,11 @@ REPORT_SCHEMA = f"{BATCH} long, stage string, rows long"
 PLACES_SCHEMA = f"{BATCH} long, state_key string, zip_code string, city string, street string, city_no long, street_no long"
 DAYS_SCHEMA = f"{BATCH} long, node_id string, node_label string, level int, parent_id string"
 BROUGHT_SCHEMA = f"{BATCH} long, key_no long, product_name string, price_each decimal(10,2), last_update_date timestamp_ntz"
-CALLS_SCHEMA = f"{BATCH} long, apply_order long, first_uploaded_at timestamp_ntz"
+CALLS_SCHEMA = f"{BATCH} long, apply_order long, first_uploaded_at timestamp_ntz, withdrawn boolean"
 CUBE_DIMENSIONS = ["product_name", "time_id", "location_name"]
 CELLS_SCHEMA = (
     f"{BATCH} long, apply_order long, product_name string, time_id string, location_name string, "
-    "added_sales long, old_sum decimal(31,2), new_sum decimal(31,2)"
+    "added_sales long, added_values long, old_sum decimal(31,2), new_sum decimal(31,2)"
 )
 REQUESTS_SCHEMA = "seq long, action string, product_name string, price_each decimal(10,2), requested_at timestamp_ntz"
 
@@ -72,8 +77,13 @@ def month_of(time_id: Column) -> Column:
 
 
 def latest_sums(changes: DataFrame) -> DataFrame:
-    """The current sum of each cube cell, from its changes."""
-    return changes.groupBy(*CUBE_DIMENSIONS).agg(F.max_by("new_sum", "apply_order").alias("total_sales_sum"))
+    """The current sum of each cube cell that holds sales, and how many of them have a total, from its changes."""
+    cells = changes.groupBy(*CUBE_DIMENSIONS).agg(
+        F.max_by("new_sum", "apply_order").alias("total_sales_sum"),
+        F.sum("added_values").alias("valued_sales"),
+        F.sum("added_sales").alias("_sales"),
+    )
+    return cells.where("_sales > 0").drop("_sales")
 
 
 class Warehouse:
@@ -118,12 +128,16 @@ class Warehouse:
             df.hint("rebalance").write.parquet(path)
 
     def published(self) -> DataFrame:
-        """(load_id, apply_order, first_uploaded_at) of every published call."""
-        return self._read("loads", CALLS_SCHEMA)
+        """(load_id, apply_order, first_uploaded_at) of every published call, also of those withdrawn since."""
+        return self._read("loads", CALLS_SCHEMA).where("withdrawn IS NULL").drop("withdrawn")
+
+    def withdrawn(self) -> DataFrame:
+        """The load_id of every call taken back."""
+        return self._read("loads", CALLS_SCHEMA).where("withdrawn").select(BATCH)
 
     def sales(self, months: list[str] | None = None) -> DataFrame:
         """Stored sales of published calls, of all months or those given."""
-        return self._read("sales", SALES_SCHEMA, months=months)
+        return self._read("sales", SALES_SCHEMA, months=months).join(self.withdrawn(), BATCH, "left_anti")
 
     def late_uploads(self, uploads: DataFrame) -> DataFrame:
         """Rows of `uploads` that arrived after their call was published, and so were never loaded."""
@@ -138,7 +152,7 @@ class Warehouse:
         published = self.published()
         order = landing_src.load_order(uploads).join(published.select(BATCH), BATCH, "left_anti")
         waiting = number_rows(order.select(BATCH, "apply_order", "first_uploaded_at"), ["apply_order"], name="_n")
-        last = published.agg(F.max("apply_order")).first()[0] or 0
+        last = self._last_step()
         waiting = materialize(waiting.withColumn("apply_order", F.col("_n") + last))
         calls = waiting.count()
         for first in range(0, calls, calls_per_group):
@@ -148,6 +162,10 @@ class Warehouse:
         if calls and self._attempts("catalog"):
             self.maintain_catalog()
 
+    def _last_step(self) -> int:
+        """The apply_order of the last call published or taken back."""
+        return self._read("loads", CALLS_SCHEMA).agg(F.max("apply_order")).first()[0] or 0
+
     def _publish(self, order_lines: DataFrame, calls: DataFrame, pending: DataFrame) -> None:
         attempt = self._new_attempt("loads")
         run = BatchRun(landing_src.upload_batches(order_lines, calls), batches=pending)
@@ -190,18 +208,62 @@ class Warehouse:
         stored = self.sales(months).select(*SALES_COLUMNS)
         cond = [first[c].eqNullSafe(stored[c]) for c in SALES_COLUMNS]
         self._write(first.join(stored, cond, "left_anti").select(BATCH, *SALES_COLUMNS), "sales", attempt)
-        added = self._read("sales", SALES_SCHEMA, [attempt]).join(order, BATCH)
+        added = self._read("sales", SALES_SCHEMA, [attempt])
+        same = [kept[c].eqNullSafe(added[c]) for c in [BATCH, *SALES_COLUMNS]]
+        self._write(kept.join(added, same, "left_anti").select(BATCH, *SALES_COLUMNS), "repeats", attempt)
+        self._change_cells(added.join(order, BATCH), months, attempt)
+
+    def _change_cells(self, sales: DataFrame, months: list[str], attempt: str, sign: int = 1) -> None:
+        """Store the cube cells that sales of some months change by joining the cube, or with `sign` -1 by leaving it."""
         before = latest_sums(self._read("cells", CELLS_SCHEMA, months=months))
-        cells = changed_cells(added, before, CUBE_DIMENSIONS, [BATCH, "apply_order"])
-        self._write(cells.select(BATCH, "apply_order", *CUBE_DIMENSIONS, "added_sales", "old_sum", "new_sum"), "cells", attempt)
+        cells = changed_cells(sales, before, CUBE_DIMENSIONS, [BATCH, "apply_order"], sign)
+        columns = [BATCH, "apply_order", *CUBE_DIMENSIONS, "added_sales", "added_values", "old_sum", "new_sum"]
+        self._write(cells.select(*columns), "cells", attempt)
+
+    def withdraw(self, load_id: int) -> None:
+        """Take one published call back, as after a wrong file; a later load does not bring it in again.
+
+        Sales that only this call brought are gone. Those that other calls
+        brought too stay, under the first of these. The cube follows, and so does
+        the product table where catalog requests are kept. Products, places and
+        days keep their ids, as ids never change. A call that is unknown, or
+        withdrawn before, changes nothing.
+        """
+        active = self.published().join(self.withdrawn(), BATCH, "left_anti")
+        if active.where(F.col(BATCH) == load_id).isEmpty():
+            return
+        attempt, step = self._new_attempt("loads"), self._last_step() + 1
+        taken = self.sales().where(F.col(BATCH) == load_id).select(*SALES_COLUMNS)
+        # The calendar bounds this list: one entry a month.
+        months = [r.month for r in taken.select(month_of(F.col("time_id")).alias("month")).distinct().collect()]
+        others = active.where(F.col(BATCH) != load_id).select(BATCH, "apply_order")
+        repeats = self._read("repeats", SALES_SCHEMA, months=months).join(others, BATCH)
+        heirs = repeats.groupBy(*SALES_COLUMNS).agg(F.min_by(BATCH, "apply_order").alias(BATCH))
+        same = [taken[c].eqNullSafe(heirs[c]) for c in SALES_COLUMNS]
+        with passing_tables(self.spark):
+            settled = materialize(taken.join(heirs, same, "left").select(heirs[BATCH], *[taken[c] for c in SALES_COLUMNS]))
+            self._write(settled.where(F.col(BATCH).isNotNull()), "sales", attempt)
+            gone = settled.where(F.col(BATCH).isNull())
+            gone = gone.withColumns({BATCH: F.lit(load_id).cast("long"), "apply_order": F.lit(step).cast("long")})
+            self._change_cells(gone, months, attempt, sign=-1)
+        entry = self.spark.createDataFrame([(load_id, step, None, True)], CALLS_SCHEMA)
+        entry.coalesce(1).write.parquet(os.path.join(self._path("loads"), f"attempt={attempt}"))
+        if self._attempts("catalog"):
+            self.maintain_catalog()
 
-    def cube_changes(self) -> DataFrame:
-        """The cube cells that each call changed: its sales in the cell, and the cell's sum before and after."""
+    def _cells(self) -> DataFrame:
         return self._read("cells", CELLS_SCHEMA)
 
+    def cube_changes(self) -> DataFrame:
+        """The cube cells that each call changed: its sales in the cell, and the cell's sum before and after.
+
+        A call taken back changes its cells once more, with negative `added_sales`.
+        """
+        return self._cells().drop("added_values")
+
     def cube(self) -> DataFrame:
         """The cube over all stored sales, as kept up to date by the loads."""
-        cells = latest_sums(self.cube_changes())
+        cells = latest_sums(self._cells()).drop("valued_sales")
         # The grand total has a row even before the first sale.
         grand = self.cube_changes().where(F.coalesce(*CUBE_DIMENSIONS).isNull()).agg(F.max_by("new_sum", "apply_order").alias("total_sales_sum"))
         grand = grand.select(*[F.lit(None).cast("string").alias(d) for d in CUBE_DIMENSIONS], "total_sales_sum")
@@ -385,7 +447,8 @@ class Warehouse:
         new = known.limit(0) if requests is None else requests.select(*known.columns).join(known, "seq", "left_anti")
         self._write(new, "requests", attempt)
         every = self._read("requests", REQUESTS_SCHEMA, [*attempts, attempt])
-        calls = self.published().select(BATCH, F.col("first_uploaded_at").alias("uploaded_at"))
+        calls = self.published().join(self.withdrawn(), BATCH, "left_anti")
+        calls = calls.select(BATCH, F.col("first_uploaded_at").alias("uploaded_at"))
         with passing_tables(self.spark):
             products, rejected = merge_histories(calls, self._read("brought", BROUGHT_SCHEMA), every)
             self._write(products, "products", attempt)

@@ -77,6 +77,33 @@ def test_kept_cube_equals_a_rebuild_after_every_group(spark, lines, tmp_path):
     assert {load for own in changes.values() for load, *_ in own} == {5, 6}
 
 
+def test_a_withdrawn_call_leaves_what_others_brought(spark, lines, tmp_path):
+    # Call 7 brings the files of both other calls again; NULL totals and repeated rows are among the lines' sales.
+    every = calls(spark, (1, 5, "a.csv", 3), (2, 6, "b.csv", 9), (3, 7, "a.csv", 10)).unionByName(
+        calls(spark, (4, 7, "b.csv", 10)).withColumn("file_pos", F.lit(2))
+    )
+    wh = Warehouse(spark, str(tmp_path / "all"))
+    wh.load(lines, every)
+    assert loads.first_repeated_call(every) == 5
+    taken = []
+    for load_id in (99, 5, 5, 6, 7):
+        before = rows_of(wh.cube_changes())
+        wh.withdraw(load_id)
+        if load_id == 99 or load_id in taken:
+            assert rows_of(wh.cube_changes()) == before
+            continue
+        taken.append(load_id)
+        wh.load(lines, every)  # a restart does not bring the call back
+        without = Warehouse(spark, str(tmp_path / f"without{len(taken)}"))
+        without.load(lines, every.where(~F.col("load_id").isin(taken)))
+        assert rows_of(wh.sales()) == rows_of(without.sales())
+        assert rows_of(wh.cube()) == rows_of(wh.refresh_cube())
+    assert wh.sales().isEmpty()
+    wh.load(lines, calls(spark, (5, 8, "a.csv", 11)))
+    assert {r.load_id for r in wh.sales().collect()} == {8}
+    assert rows_of(wh.cube()) == rows_of(wh.refresh_cube())
+
+
 def test_requested_prices_outlast_later_loads(spark, lines, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     wh.load(lines, calls(spark, (1, 5, "a.csv", 3)))
