@@ -1,10 +1,11 @@
 """Exact top-k search by inner product over integer vectors, with MaxScore pruning.
 
 Each dimension is a query term, and a shard stores for it the weight of every
-vector. A term can add at most its bound, the larger product of the query's
-weight with the shard's smallest or largest weight. Terms are taken in falling
-order of their bounds: the essential ones for all vectors of a shard, the
-others only for vectors that can still reach the k-th best score.
+vector. A term adds between a least and a greatest product of the query's weight
+with the shard's weights. The essential terms are those without which no vector
+can pass the k-th best score so far: they are read for all vectors, the others only
+for vectors that can still pass it. The better the scores found, the fewer terms
+are essential.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.whole_numbers import all_finite, as_long, exact_products, rows_of, scaled
 
-SHARD_ROWS = 4096
-QUERY_ROWS = 1024
-# Pruning is tried again after so many terms.
-STEP = 8
+# Every shard meets every block of queries once, so larger ones mean fewer copies of both.
+SHARD_ROWS = 8192
+QUERY_ROWS = 4096
+# Further terms are probed in steps of so many, after which vectors that fell behind are dropped.
+STEP = 32
 
 
 def best_of_shard(queries: np.ndarray, own: np.ndarray, weights: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -30,34 +32,40 @@ def best_of_shard(queries: np.ndarray, own: np.ndarray, weights: np.ndarray, ids
     `ids` ascend; `own` holds each query's id, which never answers itself. Scores
     are whole numbers that doubles hold exactly.
     """
-    terms = np.ascontiguousarray(weights.T)
-    low, high = terms.min(axis=1), terms.max(axis=1)
+    low, high = weights.min(axis=0), weights.max(axis=0)
+    by_term = np.ascontiguousarray(weights.T)
     for row, query in enumerate(queries):
-        bounds = np.maximum(query * low, query * high)
-        spread = bounds - np.minimum(query * low, query * high)
-        order = np.argsort(-spread, kind="stable")
-        rest = np.append(np.cumsum(bounds[order][::-1])[::-1], 0.0)
-        at, scores, done = np.flatnonzero(ids != own[row]), None, 0
-        if len(at) == 0:
-            continue
-        # The k-th best of a few full scores is what others have to reach.
-        few = at[: 4 * k]
-        sample = weights[few] @ query
-        needed = np.partition(sample, len(few) - k)[len(few) - k] if len(few) >= k else -np.inf
-        scores = np.zeros(len(at))
-        while done < len(order) and len(at):
-            step = order[done : done + STEP]
-            scores += query[step] @ (terms[step][:, at] if len(at) < len(ids) else terms[step])
-            done += len(step)
-            alive = scores + rest[done] >= needed
-            if alive.sum() < 0.7 * len(at):
-                at, scores = at[alive], scores[alive]
-        if len(at) > k:
-            least = np.partition(scores, len(at) - k)[len(at) - k]
-            better, tied = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
-            keep = np.concatenate((better, tied[: k - len(better)]))
-            at, scores = at[keep], scores[keep]
-        yield row, at, scores
+        least, most = np.minimum(query * low, query * high), np.maximum(query * low, query * high)
+        order = np.argsort(least - most, kind="stable")
+        asked = query[order]
+        # What the terms from each place in the order on can add, and what those before it add at least.
+        rest = np.append(np.cumsum(most[order][::-1])[::-1], 0.0)
+        floor = np.append(0.0, np.cumsum(least[order]))
+        best, scores, needed = np.empty(0, np.int64), np.empty(0), -np.inf
+        start, size = 0, 4 * k
+        while start < len(ids):
+            part = slice(start, start + size)
+            essential = np.count_nonzero(floor + rest > needed)
+            done = min(essential, len(order))
+            found = asked[:done] @ by_term[order[:done], part]
+            # Later vectors have larger ids, so an equal score is not enough.
+            alive = np.flatnonzero((found + rest[done] > needed) & (ids[part] != own[row]))
+            at, found = start + alive, found[alive]
+            while done < len(order) and len(at):
+                probed = np.zeros(len(order))
+                probed[order[done : done + STEP]] = asked[done : done + STEP]
+                # Rows of the few vectors left are quicker to fetch than their places in every term.
+                found += weights[at] @ probed
+                done = min(done + STEP, len(order))
+                alive = found + rest[done] > needed
+                at, found = at[alive], found[alive]
+            if len(at):
+                best, scores = np.append(best, at), np.append(scores, found)
+                top = np.argsort(-scores, kind="stable")[:k]
+                best, scores = best[top], scores[top]
+                needed = scores[-1] if len(top) == k else -np.inf
+            start, size = start + size, 2 * size
+        yield row, best, scores
 
 
 def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
