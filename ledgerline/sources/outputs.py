@@ -53,4 +53,4 @@ def write_by(df: DataFrame, path: str, column: str) -> None:
     Rows are dealt by value first; small parts then share a task and large ones
     are split, so a value has one file unless it is large.
     """
-    df.hint("rebalance", F.col(column)).write.mode("overwrite").partitionBy(column).parquet(path)
+    df.hint("rebalance", F.col(column)).write.mode("overwrite").option("compression", "zstd").partitionBy(column).parquet(path)

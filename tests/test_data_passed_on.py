@@ -30,6 +30,12 @@ def slices(spark, run, stored_cube, *nodes):
     return slicing.slice_cells(requests, stored_cube, run.distinct_sales, *dims)
 
 
+def test_cube_cells_with_a_street_move_by_street_alone(run):
+    text = cube.cube_sums(run.fact, run.batches)._jdf.queryExecution().executedPlan().toString()
+    moved = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text)}
+    assert {keys for keys in moved if "location_id" in keys} == {"load_id, location_id"}
+
+
 def test_a_slice_of_one_year_does_not_build_the_whole_cube(spark, run):
     broken = run.cube_reference.withColumn("total_sales_sum", F.raise_error(F.lit("cube read")).cast("decimal(31,2)"))
     cells = slices(spark, run, broken, ("Y2019", None, None))
