@@ -50,3 +50,12 @@ def test_requests_without_a_node_read_the_cube_once(spark, run):
     found = cells.groupBy("request_id").count().collect()
     whole = run.cube_reference
     assert {r.request_id: r["count"] for r in found} == {0: whole.count(), 1: whole.where("product_id = 'PID_0001'").count()}
+
+
+def test_rejected_addresses_are_found_without_a_join(spark):
+    # Made up: an address without a state and zip code.
+    lost = ("900", "Cable", "1", "11.95", "02/01/19 08:00", " 1 Elm St, Boston ")
+    run = BatchRun(single_batch(make_lines(spark, [*BATCH_A, lost])))
+    rejected = run.quarantine.where("reason = 'address'")
+    assert "Join" not in plan(rejected)
+    assert [(r.order_id, r.purchase_address) for r in rejected.collect()] == [("900", " 1 Elm St, Boston ")]
