@@ -59,3 +59,15 @@ def test_rejected_addresses_are_found_without_a_join(spark):
     rejected = run.quarantine.where("reason = 'address'")
     assert "Join" not in plan(rejected)
     assert [(r.order_id, r.purchase_address) for r in rejected.collect()] == [("900", " 1 Elm St, Boston ")]
+
+
+@pytest.mark.parametrize("lines_per_group,groups", [(1000, [40]), (8, [8, 8, 8, 8, 8])])
+def test_calls_are_published_in_groups_of_about_as_many_lines(spark, tmp_path, monkeypatch, lines_per_group, groups):
+    lines = make_lines(spark, BATCH_A[:1], "f0.csv").withColumn("file_name", F.explode(F.expr("transform(sequence(0, 39), i -> 'f' || i || '.csv')")))
+    calls = [(i, i, 1, f"f{i}.csv", dt.datetime(2019, 1, 1) + dt.timedelta(days=i)) for i in range(40)]
+    uploads = spark.createDataFrame(calls, "upload_id long, load_id long, file_pos int, file_name string, uploaded_at timestamp_ntz")
+    published = []
+    monkeypatch.setattr(warehouse, "LINES_PER_GROUP", lines_per_group)
+    monkeypatch.setattr(warehouse.Warehouse, "_publish", lambda self, lines, calls, pending: published.append(sorted(r.load_id for r in pending.collect())))
+    warehouse.Warehouse(spark, str(tmp_path / "grouped")).load(lines, uploads)
+    assert [len(p) for p in published] == groups and sum(published, []) == list(range(40))
