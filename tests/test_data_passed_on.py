@@ -30,9 +30,14 @@ def slices(spark, run, stored_cube, *nodes):
     return slicing.slice_cells(requests, stored_cube, run.distinct_sales, *dims)
 
 
+def moved_by(df):
+    """The columns by which rows are dealt out, one entry each time they move."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text)]
+
+
 def test_cube_cells_with_a_street_move_by_street_alone(run):
-    text = cube.cube_sums(run.fact, run.batches)._jdf.queryExecution().executedPlan().toString()
-    moved = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", text)}
+    moved = set(moved_by(cube.cube_sums(run.fact, run.batches)))
     assert {keys for keys in moved if "location_id" in keys} == {"load_id, location_id"}
 
 
@@ -71,3 +76,29 @@ def test_calls_are_published_in_groups_of_about_as_many_lines(spark, tmp_path, m
     monkeypatch.setattr(warehouse.Warehouse, "_publish", lambda self, lines, calls, pending: published.append(sorted(r.load_id for r in pending.collect())))
     warehouse.Warehouse(spark, str(tmp_path / "grouped")).load(lines, uploads)
     assert [len(p) for p in published] == groups and sum(published, []) == list(range(40))
+
+
+SALES = f"{BATCH} long, apply_order long, {warehouse.SALES_SCHEMA.partition(', ')[2]}"
+HELD = "product_name string, time_id string, location_name string, total_sales_sum decimal(31,2), valued_sales long"
+
+
+def test_changed_cells_with_a_street_move_by_street_alone(spark):
+    sales = spark.createDataFrame([], SALES)
+    before = spark.createDataFrame([], HELD)
+    cells = cube.changed_cells(sales, before, warehouse.CUBE_DIMENSIONS, [BATCH, "apply_order"])
+    assert [keys for keys in moved_by(cells) if "location_name" in keys] == ["location_name"]
+
+
+def test_changed_cells_continue_what_was_stored(spark):
+    # Made up: two calls sell at one street, where 4.00 was sold before; the second sale has no total.
+    day = "D20190101010101"
+    sales = spark.createDataFrame([(1, 1, 1, "Cable", "1 Elm St", day, 1, None), (2, 2, 2, "Cable", "1 Elm St", day, 1, None)], SALES)
+    sales = sales.withColumn("total_sales", F.when(F.col(BATCH) == 1, F.lit(5)).cast("decimal(21,2)"))
+    before = spark.createDataFrame([(None, None, "1 Elm St", None, 1), (None, None, None, None, 1)], HELD)
+    before = before.withColumn("total_sales_sum", F.lit(4).cast("decimal(31,2)"))
+    cells = cube.changed_cells(sales, before, warehouse.CUBE_DIMENSIONS, [BATCH, "apply_order"]).collect()
+    assert len(cells) == 16
+    for c in cells:
+        start = 4 if c.product_name is None and c.time_id is None else None
+        old, new = (start, (start or 0) + 5) if c[BATCH] == 1 else ((start or 0) + 5,) * 2
+        assert (c.old_sum, c.new_sum, c.added_sales, c.added_values) == (old, new, 1, int(c[BATCH] == 1))
