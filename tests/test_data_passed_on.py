@@ -82,6 +82,18 @@ SALES = f"{BATCH} long, apply_order long, {warehouse.SALES_SCHEMA.partition(', '
 HELD = "product_name string, time_id string, location_name string, total_sales_sum decimal(31,2), valued_sales long"
 
 
+def test_sales_are_told_from_stored_ones_in_one_move(spark):
+    # Made up: call 2 brings a sale twice, one stored before, and one that call 3 brings too.
+    one, two, known, shared = ((i, "Cable", "1 Elm St", "D20190101010101", q, 5) for i, q in ((1, 1), (1, 2), (2, 1), (3, 1)))
+    brought = spark.createDataFrame([(2, 2, *one), (2, 2, *two), (2, 2, *known), (3, 3, *shared), (2, 2, *shared)], SALES.replace("decimal(21,2)", "long"))
+    brought = brought.withColumn("total_sales", F.col("total_sales").cast("decimal(21,2)"))
+    stored = brought.where("order_id = 2").withColumn(BATCH, F.lit(1).cast("long"))
+    found = warehouse.brought_sales(brought, stored)
+    assert len(moved_by(found)) == 1
+    rows = {(r[BATCH], r.order_id, r.quantity_ordered, r.is_new) for r in found.collect()}
+    assert rows == {(2, 1, 1, True), (2, 2, 1, False), (2, 3, 1, True), (3, 3, 1, False)}
+
+
 def test_changed_cells_with_a_street_move_by_street_alone(spark):
     sales = spark.createDataFrame([], SALES)
     before = spark.createDataFrame([], HELD)
