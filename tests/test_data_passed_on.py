@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import BATCH_A, make_lines
 from ledgerline.operators import cube, slicing
-from ledgerline.plans import warehouse
+from ledgerline.plans import loads, warehouse
 from ledgerline.plans.batch import BatchRun
 from ledgerline.schemas import BATCH
 from ledgerline.sources.landing import single_batch
@@ -114,3 +114,15 @@ def test_changed_cells_continue_what_was_stored(spark):
         start = 4 if c.product_name is None and c.time_id is None else None
         old, new = (start, (start or 0) + 5) if c[BATCH] == 1 else ((start or 0) + 5,) * 2
         assert (c.old_sum, c.new_sum, c.added_sales, c.added_values) == (old, new, 1, int(c[BATCH] == 1))
+
+
+def test_the_report_counts_cells_of_the_stored_cube(spark, tmp_path, monkeypatch):
+    run = BatchRun(single_batch(make_lines(spark, BATCH_A)))
+    counted = []
+    monkeypatch.setattr(loads, "report", lambda run, cube=None, report=loads.report: counted.append(cube) or report(run, cube))
+    loads.write_batch_tables(run, str(tmp_path / "tables"))
+    assert [cube.inputFiles() != [] for cube in counted] == [True]
+    report = spark.read.parquet(str(tmp_path / "tables" / "load_report"))
+    assert report.where("stage = 'cube'").first()["rows"] == run.cube.count()
+    lines = spark.read.parquet(str(tmp_path / "tables" / "cleaned_normalized"))
+    assert sorted(lines.columns) == sorted(run.normalized.columns) and lines.count() == run.normalized.count()
