@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import BATCH_A, make_lines
-from ledgerline.operators import cube, slicing
+from ledgerline.operators import cube, numbering, slicing
 from ledgerline.plans import loads, warehouse
 from ledgerline.plans.batch import BatchRun
 from ledgerline.schemas import BATCH
@@ -66,6 +66,17 @@ def test_rejected_addresses_are_found_without_a_join(spark):
     assert [(r.order_id, r.purchase_address) for r in rejected.collect()] == [("900", " 1 Elm St, Boston ")]
 
 
+def test_rows_stay_in_their_slice_when_they_are_numbered(spark):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = numbering.number_rows(spark.range(100), ["id"])
+        assert moved_by(numbered) == ["_slice"]  # the counts of each slice
+        assert [r.row_number for r in numbered.orderBy("id").collect()] == list(range(1, 101))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+
+
 @pytest.mark.parametrize("lines_per_group,groups", [(1000, [40]), (8, [8, 8, 8, 8, 8])])
 def test_calls_are_published_in_groups_of_about_as_many_lines(spark, tmp_path, monkeypatch, lines_per_group, groups):
     lines = make_lines(spark, BATCH_A[:1], "f0.csv").withColumn("file_name", F.explode(F.expr("transform(sequence(0, 39), i -> 'f' || i || '.csv')")))
