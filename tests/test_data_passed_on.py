@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import BATCH_A, make_lines
-from ledgerline.operators import cube, numbering, slicing
+from ledgerline.operators import cleansing, cube, numbering, routing, slicing
 from ledgerline.plans import loads, warehouse
 from ledgerline.plans.batch import BatchRun
 from ledgerline.schemas import BATCH
@@ -66,6 +66,20 @@ def test_rejected_addresses_are_found_without_a_join(spark):
     assert [(r.order_id, r.purchase_address) for r in rejected.collect()] == [("900", " 1 Elm St, Boston ")]
 
 
+def test_lines_are_routed_and_their_copies_counted_in_one_move(spark):
+    # Made up: '007' is a clean line's id and types as 7, which two other lines have as their id.
+    line = ("Cable", "1", "11.95", "02/01/19 08:00", "1 Elm St, Boston, MA 02215")
+    lines = make_lines(spark, [*BATCH_A, ("007", *line), ("7", *line), ("7", *line)])
+    routed = routing.route_lines(single_batch(lines), cleansing.count_copies)
+    assert "order_id" in "".join(moved_by(routed)) and not any("product" in keys for keys in moved_by(routed))
+    found = {r.line_id: (r.route, r.clean_row, r.copies, r.copy_no, r.alone) for r in routed.collect()}
+    assert found[10] == ("clean", None, None, None, None)
+    assert found[11] == found[12] == ("shadowed", 10, None, None, None)
+    assert [found[i] for i in (4, 5, 6)] == [("repair", None, 3, n, False) for n in (1, 2, 3)]
+    assert [found[i] for i in (1, 7, 8)] == [("repair", None, 1, 1, alone) for alone in (True, False, False)]
+    assert [found[i][0] for i in (2, 3)] == ["invalid", "invalid"] and len(found) == 13
+
+
 def test_rows_stay_in_their_slice_when_they_are_numbered(spark):
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
