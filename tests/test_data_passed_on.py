@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,14 @@ def test_sales_are_told_from_stored_ones_in_one_move(spark):
     assert rows == {(2, 1, 1, True), (2, 2, 1, False), (2, 3, 1, True), (3, 3, 1, False)}
 
 
+def test_stored_days_are_read_off_the_sales_alone(spark, tmp_path):
+    sales = spark.createDataFrame([(1, dt.datetime(2019, 2, 1, 8))], f"{BATCH} long, order_date timestamp_ntz")
+    pending = spark.createDataFrame([(1, 1)], f"{BATCH} long, apply_order long")
+    warehouse.Warehouse(spark, str(tmp_path))._add_days(SimpleNamespace(fact=sales), pending, "a")
+    days = spark.read.parquet(str(tmp_path / "days")).collect()
+    assert {d.node_id for d in days} == {"Y2019", "HY201901", "Q20190101", "MO2019010102", "D201901010201"}
+
+
 def test_changed_cells_with_a_street_move_by_street_alone(spark):
     sales = spark.createDataFrame([], SALES)
     before = spark.createDataFrame([], HELD)
