@@ -58,6 +58,19 @@ def test_requests_without_a_node_read_the_cube_once(spark, run):
     assert {r.request_id: r["count"] for r in found} == {0: whole.count(), 1: whole.where("product_id = 'PID_0001'").count()}
 
 
+def test_cells_move_by_place_and_not_once_for_every_request(spark, run):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cells = slices(spark, run, run.cube_reference, *[("Y2019", "MA", None)] * 3, ("Y2019", None, None), (None, "MA", "PID_0001"))
+        assert not {"load_id, request_id", "load_id, request_id, location_id"} & set(moved_by(cells))
+        found = {r.request_id: r["count"] for r in cells.groupBy("request_id").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # Two streets in MA, each with one product sold there on one day: two cells a street, with and without the product.
+    assert [found[i] for i in (0, 1, 2)] == [4, 4, 4] and found[3] > 4
+
+
 def test_rejected_addresses_are_found_without_a_join(spark):
     # Made up: an address without a state and zip code.
     lost = ("900", "Cable", "1", "11.95", "02/01/19 08:00", " 1 Elm St, Boston ")
