@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import BATCH_A, make_lines
+from ledgerline import session
 from ledgerline.operators import cleansing, cube, numbering, routing, slicing
 from ledgerline.plans import loads, warehouse
 from ledgerline.plans.batch import BatchRun
@@ -94,6 +95,14 @@ def test_lines_are_routed_and_their_copies_counted_in_one_move(spark):
     assert [found[i][0] for i in (2, 3)] == ["invalid", "invalid"] and len(found) == 13
 
 
+def test_more_lines_are_routed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    lines = make_lines(spark, [(str(i), *BATCH_A[0][1:]) for i in range(200)])
+    routed = routing.route_lines(single_batch(lines), cleansing.count_copies)
+    sizes = [r["count"] for r in routed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200 and max(sizes) <= 30
+
+
 def test_rows_stay_in_their_slice_when_they_are_numbered(spark):
     usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
