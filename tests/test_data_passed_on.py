@@ -14,6 +14,7 @@ from ledgerline.plans import loads, warehouse
 from ledgerline.plans.batch import BatchRun
 from ledgerline.schemas import BATCH
 from ledgerline.sources.landing import single_batch
+from ledgerline.streaming import streams
 
 
 @pytest.fixture(scope="module")
@@ -182,3 +183,12 @@ def test_the_report_counts_cells_of_the_stored_cube(spark, tmp_path, monkeypatch
     assert report.where("stage = 'cube'").first()["rows"] == run.cube.count()
     lines = spark.read.parquet(str(tmp_path / "tables" / "cleaned_normalized"))
     assert sorted(lines.columns) == sorted(run.normalized.columns) and lines.count() == run.normalized.count()
+
+
+def test_streamed_lines_are_counted_from_those_stored_as_seen(spark, tmp_path):
+    lines = make_lines(spark, BATCH_A)
+    lines.coalesce(1).write.parquet(str(tmp_path / "order_lines.parquet"))
+    daily = streams.stream_daily_revenue(spark, str(tmp_path), str(tmp_path / "progress")).agg(F.sum(F.col("lines") + F.col("late_lines"))).first()[0]
+    # The blank line, the header and two copies do not count, nor does a price of 12.5 stay as it is.
+    seen = {r.line_id: r.price_each for r in spark.read.parquet(str(tmp_path / "progress" / "seen")).collect()}
+    assert sorted(seen) == [0, 1, 4, 7, 8, 9] and seen[8] == "12.50" and daily == 6
