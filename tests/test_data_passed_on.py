@@ -13,6 +13,7 @@ from ledgerline.operators import cleansing, cube, numbering, routing, slicing
 from ledgerline.plans import loads, warehouse
 from ledgerline.plans.batch import BatchRun
 from ledgerline.schemas import BATCH
+from ledgerline.sources.csv import read_sales_csv
 from ledgerline.sources.landing import single_batch
 from ledgerline.streaming import streams
 
@@ -192,3 +193,15 @@ def test_streamed_lines_are_counted_from_those_stored_as_seen(spark, tmp_path):
     # The blank line, the header and two copies do not count, nor does a price of 12.5 stay as it is.
     seen = {r.line_id: r.price_each for r in spark.read.parquet(str(tmp_path / "progress" / "seen")).collect()}
     assert sorted(seen) == [0, 1, 4, 7, 8, 9] and seen[8] == "12.50" and daily == 6
+
+
+def test_records_of_exports_stay_where_they_are_numbered(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address\n1,A,1,1.00,01/01/19 10:00,"1 B St, C, CA 90001"\n')
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = read_sales_csv(spark, str(tmp_path / "a.csv"))
+        assert moved_by(records) == ["path"]  # the first record of each file
+        assert [(r.file_name, r.line_no, r.order_id) for r in records.collect()] == [("a.csv", 2, "1")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
